@@ -8,6 +8,8 @@ calls.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,11 +259,22 @@ def naive_bayes(spark: SparkSession, root: str, smoothing: float = 0.2) -> DataF
 
 
 def cross_validate(spark: SparkSession, root: str, classifiers: list[str] | None = None) -> DataFrame:
-    rows = []
-    for name in classifiers or TUNED_CLASSIFIERS:
+    """Mean weighted F1 of every grid point of every tuned classifier; best marked.
+
+    The classifiers are tuned concurrently: each submits its own Spark jobs,
+    so small iterative jobs of one model fill cores another leaves idle.
+    """
+    names = list(classifiers or TUNED_CLASSIFIERS)
+    feed_models.feed_training_table(spark, root)
+    feed_models.feed_training_table(spark, root, multiclass=True)
+
+    def tune(name):
         model, _, _ = feed_models.tuned_feed_model(spark, root, name, multiclass=(name == "OneVsRest"))
-        if model is not None:
-            rows.extend(cv_rows(name, model))
+        return cv_rows(name, model) if model is not None else []
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        results = list(pool.map(tune, names))
+    rows = [r for part in results for r in part]
     return spark.createDataFrame(rows, "classifier string, params string, mean_f1 double, best boolean")
 
 
