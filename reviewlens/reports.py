@@ -341,3 +341,20 @@ def holdout_accuracy(spark: SparkSession, root: str, classifier: str = "NaiveBay
     return (summary
             .select(F.lit("HTFfeaturizedData").alias("feature_set"), F.lit(classifier).alias("Classifier"),
                     "n_test", "accuracy", evaluation.format_score(F.col("accuracy")).alias("Result")))
+
+
+def trained_scoring_model(spark: SparkSession, root: str, classifier: str = "LogisticRegression") -> str:
+    """Tune a classifier on the feed, save it with its text steps and labels; return the folder."""
+    from reviewlens.plans.scoring import save_scoring_model, scoring_pipeline
+    from reviewlens.session import new_run_dir
+    model, _, indexer = feed_models.tuned_feed_model(spark, root, classifier)
+    uri = new_run_dir(spark, f"scoring-{classifier}")
+    save_scoring_model(scoring_pipeline(best_model(model), indexer.labels), uri)
+    return uri
+
+
+def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Score every review with text using the saved tuned logistic model."""
+    from reviewlens.plans.scoring import load_scoring_model, score_reviews
+    pipeline = load_scoring_model(trained_scoring_model(spark, root))
+    return score_reviews(pipeline, read_feed(spark, root))

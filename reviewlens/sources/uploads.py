@@ -43,8 +43,8 @@ def with_record_numbers(raw: DataFrame) -> DataFrame:
     The row position is taken right after the scan, where rows of one file are
     contiguous and in order; the window then only shuffles by file.
     """
-    positioned = raw.select("*", F.col("_metadata.file_path").alias("file_path"),
-                            F.monotonically_increasing_id().alias("__pos"))
+    path = [] if "file_path" in raw.columns else [F.col("_metadata.file_path").alias("file_path")]
+    positioned = raw.select("*", *path, F.monotonically_increasing_id().alias("__pos"))
     order = Window.partitionBy("file_path").orderBy("__pos")
     return positioned.withColumn("record_no", F.row_number().over(order).cast("int")).drop("__pos")
 
