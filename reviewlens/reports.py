@@ -18,7 +18,8 @@ from reviewlens.functions.hashing import NUM_FEATURES
 from reviewlens.operators import catalog, evaluation, features, profiling, sketches, text_reports
 from reviewlens.operators.training import TUNED_CLASSIFIERS, best_model, cv_rows, split_column
 from reviewlens.plans import feed_models
-from reviewlens.sources.feed import EMBEDDINGS_TABLE, read_feed, read_films, read_table, unique_reviews
+from reviewlens.sources.feed import (EMBEDDINGS_TABLE, read_feed, read_feed_raw, read_films, read_table,
+                                    unique_reviews)
 
 
 # ----------------------------------------------------------------- profiling
@@ -56,11 +57,11 @@ def named_class_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_class_count(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.distinct_class_count(read_feed(spark, root))
+    return profiling.distinct_class_count(read_feed_raw(spark, root))
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return profiling.preview_rows(read_feed(spark, root), n)
+    return profiling.preview_rows(read_feed_raw(spark, root), n)
 
 
 def filter_by_value(spark: SparkSession, root: str, value: str = "positive") -> DataFrame:
@@ -196,7 +197,7 @@ def unknown_film_reviews(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ sketches
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_vocabulary_size(read_feed(spark, root))
+    return sketches.approx_vocabulary_size(read_feed_raw(spark, root))
 
 
 def approx_word_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +209,7 @@ def approx_top_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def approx_distinct_clean_texts(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_distinct_clean_texts(read_feed(spark, root))
+    return sketches.approx_distinct_clean_texts(read_feed_raw(spark, root))
 
 
 # -------------------------------------------------------------------- models

@@ -32,23 +32,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The review feed as delivered, repeats included."""
+def read_feed_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The review feed as stored, repeats included, in file order."""
     return read_table(spark, root, FEED_TABLE)
 
 
+def read_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The review feed hash-partitioned by ``review_id``, repeats included.
+
+    Copies of a review land in one task, so de-duplication needs no further
+    shuffle, and per-review text work runs spread over all partitions
+    whatever the file layout (one large row group would otherwise be one
+    task).  Catalyst prunes columns and pushes filters below the exchange, so
+    only the columns a report uses are moved.
+    """
+    return read_feed_raw(spark, root).repartition(FEED_KEY)
+
+
 def unique_reviews(df: DataFrame, *cols: str | Column, key: str = FEED_KEY) -> DataFrame:
     """Keep one row per review of ``df`` projected to ``key`` and ``cols``.
 
     Copies of a review are identical rows, so a row-level distinct is exact.
-    Rows are first hash-partitioned on the key alone: copies meet in one task,
-    long text columns are never hashed for placement, and no map-side partial
-    aggregation is attempted (copies are rare, so it could not shrink the data).
-    Callers derive narrow per-row values *before* calling this, so the shuffle
-    carries those values rather than the raw text.
+    When ``df`` is partitioned by the key (as ``read_feed`` returns it), the
+    distinct runs inside each partition with no further exchange, and derived
+    columns are computed before it, so only they are kept in the hash table.
     """
     selected = [F.col(key)] + [F.col(c) if isinstance(c, str) else c for c in cols]
-    return df.select(*selected).repartition(key).distinct()
+    return df.select(*selected).distinct()
 
 
 def kept(df: DataFrame, review: str = "review", sentiment: str = "sentiment") -> DataFrame:
