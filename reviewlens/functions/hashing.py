@@ -43,3 +43,48 @@ def word_buckets(df: DataFrame, word_col: str = "word", bucket_col: str = "bucke
         df.withColumn(tmp_in, F.array(F.col(word_col))))
     bucket = (F.array_position(vector_to_array(tmp_out), F.lit(1.0)) - 1).cast("int")
     return hashed.withColumn(bucket_col, bucket).drop(tmp_in, tmp_out)
+
+
+# ---------------------------------------------------------------------------
+# The same bucket rule in DuckDB SQL, for reference queries.  Words reaching
+# the hash are clean (a-z only), so each character is one byte.
+
+_M32 = 4294967296
+_C1, _C2 = 0xCC9E2D51, 0x1B873593
+
+
+def _mul32(x: str, c: int) -> str:
+    return f"(CAST((CAST({x} AS HUGEINT) * {c}) % {_M32} AS BIGINT))"
+
+
+def _rotl32(x: str, r: int) -> str:
+    return f"((({x} << {r}) | ({x} >> {32 - r})) & {_M32 - 1})"
+
+
+def _mix_k(k: str) -> str:
+    return f"list_transform([{_mul32(k, _C1)}], lambda a: {_mul32(_rotl32('a', 15), _C2)})[1]"
+
+
+def duck_word_buckets_sql(words_sql: str, width: int = NUM_FEATURES) -> str:
+    """SQL over ``words_sql`` (a query with a ``word`` column) giving (word, bucket)."""
+    byte = "ascii(substr(word, {p}, 1))"
+    block = ("(" + " + ".join(f"(CAST({byte.format(p=f'4 * i + {j + 1}')} AS BIGINT) << {8 * j})"
+                              for j in range(4)) + ")")
+    mix_h = (f"list_transform([xor(h, {_mix_k('k')})], lambda x: "
+             f"(({_rotl32('x', 13)} * 5 + 3864292196) % {_M32}))[1]")
+    tail_byte = "CAST(ascii(substr(word, n - (n % 4) + {j}, 1)) AS BIGINT)"
+    tail = (f"CASE n % 4 WHEN 0 THEN 0 WHEN 1 THEN {tail_byte.format(j=1)} "
+            f"WHEN 2 THEN xor({tail_byte.format(j=1)}, {tail_byte.format(j=2)} << 8) "
+            f"ELSE xor(xor({tail_byte.format(j=1)}, {tail_byte.format(j=2)} << 8), {tail_byte.format(j=3)} << 16) END")
+    return f"""
+WITH hw AS (SELECT DISTINCT word, CAST(length(word) AS BIGINT) AS n FROM ({words_sql})),
+hb AS (SELECT word, n, list_reduce(list_prepend(CAST(42 AS BIGINT),
+        list_transform(range(0, n // 4), lambda i: {block})), lambda h, k: {mix_h}) AS h0 FROM hw),
+ht AS (SELECT word, n, CASE WHEN n % 4 = 0 THEN h0 ELSE xor(h0, {_mix_k(f'({tail})')}) END AS h1 FROM hb),
+hf1 AS (SELECT word, xor(h1, n) AS h FROM ht),
+hf2 AS (SELECT word, {_mul32('xor(h, h >> 16)', 0x85EBCA6B)} AS h FROM hf1),
+hf3 AS (SELECT word, {_mul32('xor(h, h >> 13)', 0xC2B2AE35)} AS h FROM hf2),
+hf4 AS (SELECT word, xor(h, h >> 16) AS h FROM hf3)
+SELECT word, CAST(((CASE WHEN h >= 2147483648 THEN h - {_M32} ELSE h END) % {width} + {width}) % {width}
+       AS INTEGER) AS bucket FROM hf4
+"""

@@ -105,7 +105,7 @@ def naive_bayes_weights(feed: DataFrame, smoothing: float = 0.2,
     vectors = hashing_tf("filtered", "features", num_features).transform(labelled)
     n_c = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     n = labelled.agg(F.count(F.lit(1))).scalar()
-    k = labelled.agg(F.count_distinct("label")).scalar()
+    k = 2  # binary rows: positive and negative
     t_cj = (explode_vector(vectors.select("label", "features"), "features", "bucket", "tf")
             .groupBy("label", "bucket").agg(F.sum("tf").alias("t_cj")))
     # Every (class, bucket) pair: one row per class expanded over the width.
@@ -181,3 +181,97 @@ def clip_unit(c) -> F.Column:
 
 def session_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference queries over film_reviews (and embeddings).
+
+def _reference_sql():
+    from reviewlens.functions.hashing import duck_word_buckets_sql
+    from reviewlens.operators.text_reports import _DUCK_FILTERED, _KEPT, _R
+
+    words = f"SELECT review_id, sentiment, unnest({_DUCK_FILTERED}) AS word FROM {_KEPT}"
+    buckets = duck_word_buckets_sql(f"SELECT word FROM ({words})")
+    hashed = (f"SELECT review_id, sentiment, bucket, CAST(count(*) AS DOUBLE) AS tf "
+              f"FROM ({words}) JOIN ({buckets}) USING (word) GROUP BY review_id, sentiment, bucket")
+    out = {}
+    out["hashing_tf"] = f"SELECT review_id, bucket, tf FROM ({hashed})"
+    idf = f"""
+SELECT b.bucket, CAST(coalesce(d.df, 0) AS BIGINT) AS doc_freq,
+       ln((m.m + 1.0) / (coalesce(d.df, 0) + 1.0)) AS idf
+FROM (SELECT CAST(range AS INTEGER) AS bucket FROM range({NUM_FEATURES})) b
+LEFT JOIN (SELECT bucket, count(*) AS df FROM ({hashed}) GROUP BY bucket) d USING (bucket)
+CROSS JOIN (SELECT count(*) AS m FROM {_KEPT}) m"""
+    out["idf_weights"] = idf
+    out["tfidf"] = (f"SELECT h.review_id, h.bucket, h.tf * i.idf AS weight FROM ({hashed}) h "
+                    f"JOIN ({idf}) i USING (bucket)")
+    out["class_bucket_totals"] = (f"SELECT sentiment, bucket, sum(tf) AS total, count(*) AS n_reviews "
+                                  f"FROM ({hashed}) GROUP BY sentiment, bucket")
+    per_word = f"SELECT word, count(*) AS occ FROM ({words}) GROUP BY word"
+    out["bucket_collisions"] = (f"SELECT bucket, count(*) AS distinct_words, CAST(sum(occ) AS BIGINT) AS occurrences "
+                                f"FROM ({per_word}) JOIN ({buckets}) USING (word) GROUP BY bucket")
+    out["upsert_feature_rows"] = f"""
+SELECT k.review_id, k.sentiment,
+       coalesce(list(h.bucket ORDER BY h.bucket) FILTER (WHERE h.bucket IS NOT NULL), []) AS buckets,
+       coalesce(list(h.tf ORDER BY h.bucket) FILTER (WHERE h.bucket IS NOT NULL), []) AS counts
+FROM {_KEPT} k LEFT JOIN ({hashed}) h USING (review_id) GROUP BY k.review_id, k.sentiment"""
+    out["index_labels"] = f"""
+SELECT sentiment, count, CAST(row_number() OVER (ORDER BY count DESC, sentiment) - 1 AS DOUBLE) AS label
+FROM (SELECT sentiment, count(*) AS count FROM {_KEPT} GROUP BY sentiment)"""
+
+    binary = (f"SELECT review_id, sentiment, {_DUCK_FILTERED} AS filtered FROM {_R} "
+              f"WHERE review IS NOT NULL AND sentiment IN ('positive', 'negative')")
+    bwords = f"SELECT review_id, sentiment, unnest(filtered) AS word FROM ({binary})"
+    bbuckets = duck_word_buckets_sql(f"SELECT word FROM ({bwords})")
+    nb = f"""
+WITH br AS ({binary}),
+lab AS (SELECT sentiment, n_c, CAST(row_number() OVER (ORDER BY n_c DESC, sentiment) - 1 AS DOUBLE) AS label
+        FROM (SELECT sentiment, count(*) AS n_c FROM br GROUP BY sentiment)),
+tot AS (SELECT count(*) AS n FROM br),
+ht AS (SELECT review_id, sentiment, bucket, CAST(count(*) AS DOUBLE) AS tf
+       FROM ({bwords}) JOIN ({bbuckets}) USING (word) GROUP BY review_id, sentiment, bucket),
+t AS (SELECT lab.label, ht.bucket, sum(ht.tf) AS t_cj FROM ht JOIN lab USING (sentiment) GROUP BY 1, 2),
+g AS (SELECT lab.label, lab.n_c, CAST(r.range AS INTEGER) AS bucket FROM lab CROSS JOIN range({NUM_FEATURES}) r),
+nb AS (SELECT g.label, g.bucket, ln((g.n_c + 0.2) / (tot.n + 2 * 0.2)) AS log_prior,
+              ln((coalesce(t.t_cj, 0) + 0.2) / (sum(coalesce(t.t_cj, 0)) OVER (PARTITION BY g.label)
+                 + {NUM_FEATURES} * 0.2)) AS log_weight
+       FROM g LEFT JOIN t USING (label, bucket) CROSS JOIN tot)"""
+    out["naive_bayes_weights"] = nb + " SELECT label, bucket, log_prior, log_weight FROM nb"
+    out["naive_bayes"] = nb + """,
+rl AS (SELECT br.review_id, lab.label FROM br CROSS JOIN (SELECT label FROM lab) lab),
+dot AS (SELECT rl.review_id, rl.label, coalesce(sum(ht.tf * nb.log_weight), 0) AS d
+        FROM rl LEFT JOIN ht ON ht.review_id = rl.review_id
+        LEFT JOIN nb ON nb.label = rl.label AND nb.bucket = ht.bucket GROUP BY 1, 2),
+sc AS (SELECT dot.review_id, dot.label, dot.d + p.log_prior AS score
+       FROM dot JOIN (SELECT DISTINCT label, log_prior FROM nb) p USING (label))
+SELECT br.review_id, lab.label,
+       CAST(CASE WHEN max(sc.score) FILTER (WHERE sc.label = 1.0) > max(sc.score) FILTER (WHERE sc.label = 0.0)
+            THEN 1 ELSE 0 END AS DOUBLE) AS prediction
+FROM br JOIN lab USING (sentiment) JOIN sc ON sc.review_id = br.review_id GROUP BY br.review_id, lab.label"""
+    out["mlp_weight_count"] = f"""
+SELECT CAST({NUM_FEATURES} AS INTEGER) AS n_features, CAST(k AS INTEGER) AS n_classes,
+       CAST(({NUM_FEATURES} + 1) * ({NUM_FEATURES} + 1) + ({NUM_FEATURES} + 2) * {NUM_FEATURES}
+            + ({NUM_FEATURES} + 1) * k AS BIGINT) AS n_weights
+FROM (SELECT count(DISTINCT sentiment) AS k FROM ({binary}))"""
+    out["minmax_scale"] = """
+WITH e AS (SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+           WHERE embedding IS NOT NULL AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL))),
+x AS (SELECT vec_id, label, unnest(v) AS val, generate_subscripts(v, 1) AS j FROM e),
+s AS (SELECT j, min(val) AS mn, max(val) AS mx FROM x GROUP BY j)
+SELECT vec_id, label, list(CASE WHEN mx = mn THEN 0.5 ELSE (val - mn) / (mx - mn) END ORDER BY j) AS scaled
+FROM x JOIN s USING (j) GROUP BY vec_id, label"""
+    return out
+
+
+_SQL = _reference_sql()
+HASHING_TF_SQL = _SQL["hashing_tf"]
+IDF_WEIGHTS_SQL = _SQL["idf_weights"]
+TFIDF_SQL = _SQL["tfidf"]
+CLASS_BUCKET_TOTALS_SQL = _SQL["class_bucket_totals"]
+BUCKET_COLLISIONS_SQL = _SQL["bucket_collisions"]
+UPSERT_FEATURE_ROWS_SQL = _SQL["upsert_feature_rows"]
+INDEX_LABELS_SQL = _SQL["index_labels"]
+NAIVE_BAYES_WEIGHTS_SQL = _SQL["naive_bayes_weights"]
+NAIVE_BAYES_SQL = _SQL["naive_bayes"]
+MLP_WEIGHT_COUNT_SQL = _SQL["mlp_weight_count"]
+MINMAX_SCALE_SQL = _SQL["minmax_scale"]

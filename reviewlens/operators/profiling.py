@@ -169,6 +169,9 @@ def preview_rows(feed: DataFrame, n: int = 10) -> DataFrame:
     return top.distinct().orderBy(FEED_KEY).limit(n)
 
 
+PREVIEW_ROWS_SQL = "SELECT DISTINCT * FROM film_reviews ORDER BY review_id LIMIT 10"
+
+
 def filter_by_value(feed: DataFrame, value: str = POSITIVE, column: str = "sentiment") -> DataFrame:
     """Reviews whose class equals ``value`` exactly; nulls never match."""
     return unique_reviews(feed.where(F.col(column) == F.lit(value)), "sentiment", "review")
