@@ -130,19 +130,26 @@ def weighted_f1_evaluator(label_col: str = "label") -> MulticlassClassificationE
     return MulticlassClassificationEvaluator(labelCol=label_col, predictionCol="prediction", metricName="f1")
 
 
+def grid_from_names(est: Estimator, axes: dict) -> list:
+    """A grid from {parameter name: values}; one-vs-rest names refer to its inner classifier."""
+    owner = est.getClassifier() if isinstance(est, OneVsRest) else est
+    return _grid(est, *[(owner.getParam(name), list(values)) for name, values in axes.items()])
+
+
 def fit_classifier(name: str, train: DataFrame, num_features: int, num_classes: int,
-                   grid_override: list | None = None, parallelism: int = DEFAULT_PARALLELISM):
+                   grid_override: dict | None = None, parallelism: int = DEFAULT_PARALLELISM):
     """Fit one classifier on the training rows.
 
     Tuned classifiers run 2-fold cross-validation over ``fold`` (weighted F1),
     then refit the best grid point on all rows; the result is a
     ``CrossValidatorModel``.  The perceptron is fitted once, untuned.
+    ``grid_override`` ({parameter name: values}) replaces the default grid.
     """
     spec = spec_of(name)
     est = spec.build(num_features, num_classes)
     if not spec.tuned:
         return est.fit(train)
-    grid = grid_override if grid_override is not None else spec.grid(est)
+    grid = grid_from_names(est, grid_override) if grid_override else spec.grid(est)
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=weighted_f1_evaluator(),
                         numFolds=NUM_FOLDS, foldCol="fold", parallelism=min(parallelism, max(len(grid), 1)),
                         seed=SPLIT_SEED)
