@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.functions import text as T
-from reviewlens.functions.hashing import NUM_FEATURES, explode_vector, hashing_tf
+from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
 from reviewlens.operators.profiling import NEGATIVE, POSITIVE, kept_flag
 from reviewlens.sources.feed import unique_reviews
 
@@ -51,34 +51,86 @@ def kept_word_lists(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                           T.filtered_words(F.col("review")).alias("filtered"))
 
 
-def hashed_rows(feed: DataFrame, num_features: int = NUM_FEATURES, kept_only: bool = True,
-                extra: tuple[str, ...] = ()) -> DataFrame:
-    """(review_id, [extra], bucket, tf) for each kept review and used bucket.
+def sparse_counts(words: DataFrame, num_features: int = NUM_FEATURES, words_col: str = "filtered") -> DataFrame:
+    """Replace a word-list column by its hashed counts as two aligned arrays.
 
-    Words are hashed before the de-duplicating shuffle, which then carries
-    only the narrow (id, bucket, count) triples.
+    ``buckets`` holds the used buckets in ascending order and ``counts`` their
+    counts.  Both are plain arrays, so rows can be de-duplicated and stored
+    without vector types.
     """
-    src = feed.where(kept_flag()) if kept_only else feed
-    words = src.select("review_id", *extra, T.filtered_words(F.col("review")).alias("filtered"))
-    vectors = hashing_tf("filtered", "features", num_features).transform(words).drop("filtered")
-    return unique_reviews(explode_vector(vectors, "features", "bucket", "tf"), *extra, "bucket", "tf")
+    vectors = hashing_tf(words_col, "__features", num_features).transform(words).drop(words_col)
+    dense = vector_to_array(F.col("__features"))
+    return (vectors
+            .withColumn("buckets", F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)),
+                                            lambda i: dense[i] != 0.0))
+            .withColumn("counts", F.filter(dense, lambda x: x != 0.0))
+            .drop("__features"))
+
+
+def hashed_reviews(feed: DataFrame, num_features: int = NUM_FEATURES, extra: tuple[str, ...] = (),
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Unique kept reviews with their hashed counts: review_id, [extra], buckets, counts.
+
+    Words are hashed before de-duplication, so the distinct keeps narrow
+    numeric arrays rather than text.
+    """
+    if rows is None:
+        rows = feed.where(kept_flag())
+    words = rows.select("review_id", *extra, T.filtered_words(F.col("review")).alias("filtered"))
+    return unique_reviews(sparse_counts(words, num_features), *extra, "buckets", "counts")
+
+
+def explode_counts(df: DataFrame) -> DataFrame:
+    """One row per review and used bucket: [other columns], bucket, tf."""
+    others = [c for c in df.columns if c not in ("buckets", "counts")]
+    pairs = F.explode(F.arrays_zip(F.col("buckets").alias("bucket"), F.col("counts").alias("tf")))
+    return df.select(*others, pairs.alias("__p")).select(
+        *others, F.col("__p.bucket").cast("int").alias("bucket"), F.col("__p.tf").alias("tf"))
+
+
+def hashed_rows(feed: DataFrame, num_features: int = NUM_FEATURES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(review_id, [extra], bucket, tf) for each kept review and used bucket."""
+    return explode_counts(hashed_reviews(feed, num_features, extra))
+
+
+def _bucket_totals(per_review: DataFrame, num_features: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per [group and] bucket -1..width-1: documents, summed counts and reviews (counted on bucket -1 or first).
+
+    Reviews without words contribute to bucket -1 only, so every review is
+    counted exactly once in ``firsts``.  All of it comes from one pass.
+    """
+    has = F.size("buckets") > 0
+    b = F.when(has, F.col("buckets")).otherwise(F.array(F.lit(-1)))
+    c = F.when(has, F.col("counts")).otherwise(F.array(F.lit(0.0)))
+    zipped = F.arrays_zip(b.alias("bucket"), c.alias("tf"))
+    long = per_review.select(*by, F.posexplode(zipped).alias("pos", "p"))
+    return long.groupBy(*by, F.col("p.bucket").cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("doc_freq"), F.sum("p.tf").alias("tf_sum"),
+        F.count_if(F.col("pos") == 0).alias("firsts"))
 
 
 def idf_table(feed: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """(bucket, doc_freq, idf) for every bucket; idf = ln((m + 1) / (df + 1))."""
+    """(bucket, doc_freq, idf) for every bucket; idf = ln((m + 1) / (df + 1)), m kept reviews.
+
+    One pass over the feed: document frequencies and the review count come
+    from the same per-bucket aggregate; the rest works on width + 1 rows.
+    """
     spark = feed.sparkSession
-    m = unique_reviews(feed.where(kept_flag())).agg(F.count(F.lit(1))).scalar()
-    df = hashed_rows(feed, num_features).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
-    buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    full = buckets.join(F.broadcast(df), "bucket", "left").select(
-        "bucket", F.coalesce("doc_freq", F.lit(0)).cast("bigint").alias("doc_freq"))
-    return full.withColumn("idf", F.log((m + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0))))
+    totals = _bucket_totals(hashed_reviews(feed, num_features), num_features)
+    grid = spark.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
+    full = grid.join(F.broadcast(totals), "bucket", "left").fillna(0, ["doc_freq", "firsts"])
+    # A window over the width + 1 bucket rows only.
+    m = F.sum("firsts").over(Window.partitionBy())
+    return (full.withColumn("m", m).where(F.col("bucket") >= 0)
+            .select("bucket", F.col("doc_freq").cast("bigint").alias("doc_freq"),
+                    F.log((F.col("m") + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0))).alias("idf")))
 
 
 def tfidf_rows(feed: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(review_id, bucket, weight = tf x idf); the idf table has one row per bucket."""
+    per_review = hashed_reviews(feed, num_features)
     idf = idf_table(feed, num_features)
-    return (hashed_rows(feed, num_features).join(F.broadcast(idf), "bucket")
+    return (explode_counts(per_review).join(F.broadcast(idf), "bucket")
             .select("review_id", "bucket", (F.col("tf") * F.col("idf")).alias("weight")))
 
 
@@ -99,24 +151,32 @@ def binary_reviews(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def naive_bayes_weights(feed: DataFrame, smoothing: float = 0.2,
                         num_features: int = NUM_FEATURES) -> DataFrame:
-    """Multinomial naive Bayes table: (label, bucket, log_prior, log_weight)."""
-    rows = binary_reviews(feed)
-    labelled = label_indexer().fit(rows).transform(rows)
-    vectors = hashing_tf("filtered", "features", num_features).transform(labelled)
-    n_c = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    n = labelled.agg(F.count(F.lit(1))).scalar()
-    k = 2  # binary rows: positive and negative
-    t_cj = (explode_vector(vectors.select("label", "features"), "features", "bucket", "tf")
-            .groupBy("label", "bucket").agg(F.sum("tf").alias("t_cj")))
-    # Every (class, bucket) pair: one row per class expanded over the width.
-    grid = n_c.select("label", "n_c", F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("bucket"))
-    table = grid.join(t_cj, ["label", "bucket"], "left").fillna(0.0, ["t_cj"])
-    t_c = Window.partitionBy("label")
+    """Multinomial naive Bayes table: (label, bucket, log_prior, log_weight).
+
+    One pass over the feed builds per-class, per-bucket totals (at most two
+    classes x width rows); class sizes, labels (most frequent class 0.0,
+    ties by string) and the smoothed logs are computed on that small table.
+    """
+    spark = feed.sparkSession
+    src = feed.where(F.col("review").isNotNull() & F.col("sentiment").isin(POSITIVE, NEGATIVE))
+    per_review = hashed_reviews(feed, num_features, extra=("sentiment",), rows=src)
+    totals = _bucket_totals(per_review, num_features, by=("sentiment",))
+    classes = totals.groupBy("sentiment").agg(F.sum("firsts").alias("n_c"))
+    # Windows below run over the class list and the (class, bucket) grid only.
+    labelled = classes.withColumn("label", (F.row_number().over(
+        Window.orderBy(F.desc("n_c"), F.col("sentiment"))) - 1).cast("double")).withColumn(
+        "n", F.sum("n_c").over(Window.partitionBy()))
+    grid = labelled.select("sentiment", "label", "n_c", "n",
+                           F.explode(F.sequence(F.lit(0), F.lit(num_features - 1))).alias("bucket"))
+    t = totals.where(F.col("bucket") >= 0).select("sentiment", "bucket", F.col("tf_sum").alias("t_cj"))
+    table = grid.join(t, ["sentiment", "bucket"], "left").fillna(0.0, ["t_cj"])
     a = F.lit(float(smoothing))
+    k = F.lit(2.0)  # binary rows: positive and negative
+    t_c = F.sum("t_cj").over(Window.partitionBy("label"))
     return table.select(
         "label", "bucket",
-        F.log((F.col("n_c") + a) / (n + k * a)).alias("log_prior"),
-        F.log((F.col("t_cj") + a) / (F.sum("t_cj").over(t_c) + F.lit(num_features) * a)).alias("log_weight"))
+        F.log((F.col("n_c") + a) / (F.col("n") + k * a)).alias("log_prior"),
+        F.log((F.col("t_cj") + a) / (t_c + F.lit(num_features) * a)).alias("log_weight"))
 
 
 # ------------------------------------------------------------ word vectors

@@ -155,18 +155,20 @@ WHERE review IS NOT NULL AND sentiment IS NOT NULL
 def preview_rows(feed: DataFrame, n: int = 10) -> DataFrame:
     """``n`` reviews (the smallest ids), all columns, each review once.
 
-    A top-k over the id needs no shuffle of the feed.  Copies can crowd the
-    top rows, so the window widens until it holds ``n`` distinct ids or the
-    whole feed; each probe collects at most that many ids.
+    A top-k over the id column alone picks the ids; the rows are then read
+    with an ``IN`` filter that Parquet uses to skip row groups, so a preview
+    never reads the text of the whole feed.  Copies can crowd the top ids, so
+    the top-k widens until it holds ``n`` distinct ids or the whole feed.
     """
     window = max(n, 1)
     while True:
-        top = feed.orderBy(FEED_KEY).limit(window)
-        ids = top.select(FEED_KEY).distinct().count()
-        if ids >= n or top.count() < window:
+        top = [r[0] for r in feed.select(FEED_KEY).orderBy(FEED_KEY).limit(window).collect()]
+        ids = sorted(set(top))
+        if len(ids) >= n or len(top) < window:
             break
         window *= 2
-    return top.distinct().orderBy(FEED_KEY).limit(n)
+    chosen = ids[:n]
+    return feed.where(F.col(FEED_KEY).isin(chosen)).distinct()
 
 
 PREVIEW_ROWS_SQL = "SELECT DISTINCT * FROM film_reviews ORDER BY review_id LIMIT 10"

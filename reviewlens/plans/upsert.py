@@ -14,28 +14,19 @@ anti-join of the previous version against the batch ids plus the batch.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import text as T
-from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
-from reviewlens.operators.profiling import kept_flag
+from reviewlens.functions.hashing import NUM_FEATURES
+from reviewlens.operators.features import hashed_reviews
 
 SCHEMA = "review_id bigint, sentiment string, buckets array<int>, counts array<double>"
 
 
 def feature_rows(batch: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(review_id, sentiment, buckets, counts) per kept review of a feed batch, once each."""
-    words = batch.where(kept_flag()).select("review_id", "sentiment",
-                                            T.filtered_words(F.col("review")).alias("filtered"))
-    dense = vector_to_array(F.col("features"))
-    vec = hashing_tf("filtered", "features", num_features).transform(words)
-    rows = vec.select(
-        "review_id", "sentiment",
-        F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: dense[i] != 0.0).alias("buckets"),
-        F.filter(dense, lambda x: x != 0.0).alias("counts"))
-    return rows.repartition("review_id").distinct()
+    return hashed_reviews(batch.repartition("review_id"), num_features, extra=("sentiment",)).select(
+        "review_id", "sentiment", F.col("buckets").cast("array<int>").alias("buckets"), "counts")
 
 
 def _fs(spark: SparkSession, root: str):
