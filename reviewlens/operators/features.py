@@ -193,23 +193,37 @@ def word2vec(input_col: str = "filtered", output_col: str = "embedding", vector_
                     seed=seed, numPartitions=num_partitions, inputCol=input_col, outputCol=output_col)
 
 
-def fit_word_vectors(feed: DataFrame, num_partitions: int = 1, vector_size: int = VECTOR_SIZE):
+# Sentences per Word2Vec training partition when the count is derived from the data.
+SENTENCES_PER_PARTITION = 1_000_000
+
+
+def word2vec_partitions(corpus: DataFrame, per_partition: int = SENTENCES_PER_PARTITION) -> int:
+    """Training partitions for a corpus: one per ``per_partition`` sentences, at
+    most the default parallelism.  Small corpora train on one partition, whose
+    vectors do not depend on the cluster."""
+    n = corpus.count()
+    cap = max(1, corpus.sparkSession.sparkContext.defaultParallelism)
+    return int(min(cap, max(1, -(-n // per_partition))))
+
+
+def fit_word_vectors(feed: DataFrame, num_partitions: int | None = None, vector_size: int = VECTOR_SIZE):
     corpus = kept_word_lists(feed)
-    return word2vec(num_partitions=num_partitions, vector_size=vector_size).fit(corpus), corpus
+    parts = num_partitions or word2vec_partitions(corpus)
+    return word2vec(num_partitions=parts, vector_size=vector_size).fit(corpus), corpus
 
 
-def word_vectors(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
+def word_vectors(feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
     model, _ = fit_word_vectors(feed, num_partitions)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def document_embeddings(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
+def document_embeddings(feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Mean word vector per kept review; unknown words count in the divisor."""
     model, corpus = fit_word_vectors(feed, num_partitions)
     return model.transform(corpus).select("review_id", vector_to_array("embedding").alias("embedding"))
 
 
-def scaled_embedding_features(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
+def scaled_embedding_features(feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Word-embedding feature table: review vectors scaled per dimension to [0, 1]."""
     model, corpus = fit_word_vectors(feed, num_partitions)
     embedded = model.transform(corpus)

@@ -211,3 +211,55 @@ FROM (SELECT DISTINCT * FROM film_reviews) GROUP BY 1, 2
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Append result tables by column name, keeping duplicates."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def delivery_repeats_by_source(feed: DataFrame) -> DataFrame:
+    """Per intake channel: rows delivered, distinct reviews, reviews delivered more than once, extra rows.
+
+    Copies share the channel, so grouping by (review_id, source) on the
+    id-partitioned feed needs no extra shuffle; the channel totals are
+    combined map-side.
+    """
+    per_review = feed.groupBy(FEED_KEY, "source").agg(F.count(F.lit(1)).alias("copies"))
+    return per_review.groupBy("source").agg(
+        F.sum("copies").cast("bigint").alias("delivered_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.count_if(F.col("copies") > 1).cast("bigint").alias("repeated_reviews"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("extra_rows"))
+
+
+DELIVERY_REPEATS_BY_SOURCE_SQL = """
+SELECT source, CAST(sum(copies) AS BIGINT) AS delivered_rows, count(*) AS reviews,
+       count(*) FILTER (WHERE copies > 1) AS repeated_reviews, CAST(sum(copies) - count(*) AS BIGINT) AS extra_rows
+FROM (SELECT review_id, source, count(*) AS copies FROM film_reviews GROUP BY review_id, source)
+GROUP BY source
+"""
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def late_arrivals_by_source(feed: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per channel and month of writing: reviews, reviews ingested more than
+    ``late_after_days`` after writing, and the largest and mean delay.
+
+    The delay distribution is what a streaming watermark on posted_at has to
+    cover.
+    """
+    delay = F.unix_micros("ingested_at") - F.unix_micros("posted_at")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("posted_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    per_review = unique_reviews(feed, "source", F.trunc(utc_day, "month").alias("month"), delay.alias("delay"))
+    return per_review.groupBy("source", "month").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("delay") > F.lit(late_after_days * MICROS_PER_DAY)).cast("bigint").alias("late_reviews"),
+        (F.max("delay") / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
+        (F.avg("delay") / F.lit(3_600_000_000.0)).alias("avg_delay_hours"))
+
+
+LATE_ARRIVALS_BY_SOURCE_SQL = """
+SELECT source, CAST(date_trunc('month', CAST(timezone('UTC', posted_at) AS TIMESTAMP)) AS DATE) AS month,
+       count(*) AS reviews,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(posted_at) > 86400000000) AS late_reviews,
+       max(epoch_us(ingested_at) - epoch_us(posted_at)) / 86400000000.0 AS max_delay_days,
+       avg(epoch_us(ingested_at) - epoch_us(posted_at)) / 3600000000.0 AS avg_delay_hours
+FROM (SELECT DISTINCT * FROM film_reviews) GROUP BY 1, 2
+"""

@@ -359,3 +359,11 @@ def score_new_reviews(spark: SparkSession, root: str) -> DataFrame:
     from reviewlens.plans.scoring import load_scoring_model, score_reviews
     pipeline = load_scoring_model(trained_scoring_model(spark, root))
     return score_reviews(pipeline, read_feed(spark, root))
+
+
+def delivery_repeats_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.delivery_repeats_by_source(read_feed(spark, root))
+
+
+def late_arrivals_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.late_arrivals_by_source(read_feed(spark, root))

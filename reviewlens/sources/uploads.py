@@ -25,16 +25,18 @@ CSV_OPTIONS = {
 
 
 def read_upload_files(spark: SparkSession, path: str, schema: str = UPLOAD_SCHEMA,
-                      options: dict | None = None) -> DataFrame:
-    """Records of every CSV file under ``path`` with ``file_path`` and ``record_no``.
+                      options: dict | None = None, record_numbers: bool = True) -> DataFrame:
+    """Records of every CSV file under ``path``.
 
     Partition folders in the layout (such as ``upload_id=17/``) become columns.
-    ``record_no`` counts records from 1 in file order.
+    With ``record_numbers``, ``file_path`` and ``record_no`` (from 1, in file
+    order) are added; numbering shuffles records by file, so jobs that do not
+    need it turn it off.
     """
     opts = dict(CSV_OPTIONS)
     opts.update(options or {})
     raw = spark.read.schema(schema).options(**opts).csv(path)
-    return with_record_numbers(raw)
+    return with_record_numbers(raw) if record_numbers else raw
 
 
 def with_record_numbers(raw: DataFrame) -> DataFrame:

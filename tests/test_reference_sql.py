@@ -50,6 +50,8 @@ CASES = {
     "naive_bayes": (reports.naive_bayes, features.NAIVE_BAYES_SQL),
     "mlp_weight_count": (reports.mlp_weight_count, features.MLP_WEIGHT_COUNT_SQL),
     "minmax_scale": (reports.minmax_scale, features.MINMAX_SCALE_SQL),
+    "delivery_repeats_by_source": (reports.delivery_repeats_by_source, profiling.DELIVERY_REPEATS_BY_SOURCE_SQL),
+    "late_arrivals_by_source": (reports.late_arrivals_by_source, profiling.LATE_ARRIVALS_BY_SOURCE_SQL),
 }
 
 
