@@ -60,7 +60,7 @@ def strip_tags(c: str | Column, pattern: str = TAG_PATTERN, replacement: str = "
     """Greedy tag removal within each line.
 
     ``pattern=r"<[^>]*>"`` with ``replacement=" "`` is the gentler choice
-    that keeps text between tags; the default keeps the historical rule.
+    that keeps text between tags; the default is the greedy rule above.
     """
     return F.regexp_replace(_col(c), pattern, replacement)
 

@@ -349,3 +349,8 @@ NAIVE_BAYES_WEIGHTS_SQL = _SQL["naive_bayes_weights"]
 NAIVE_BAYES_SQL = _SQL["naive_bayes"]
 MLP_WEIGHT_COUNT_SQL = _SQL["mlp_weight_count"]
 MINMAX_SCALE_SQL = _SQL["minmax_scale"]
+
+
+def project_features(df: DataFrame, keep: list[str], vector_col: str) -> DataFrame:
+    """Keep the chosen columns and expose the vector column as ``features``."""
+    return df.select(*keep, F.col(vector_col).alias("features"))

@@ -8,7 +8,7 @@ Records are profiled (row count, null profile, class counts) in one
 aggregate, rows with a null review or sentiment are dropped, labels are
 indexed by falling frequency, and the cleaned token table is persisted once
 for the three feature fits.  IDF, Word2Vec and the scaler are fitted on all
-rows, as the historical job does.
+rows before any train/test split.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
-from reviewlens.operators.features import VECTOR_SIZE, label_indexer, word2vec, word2vec_partitions
+from reviewlens.operators.features import (VECTOR_SIZE, label_indexer, project_features, word2vec,
+                                           word2vec_partitions)
 from reviewlens.sources.storage import table_uri, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,7 @@ def build_feature_tables(tokens: DataFrame, num_features: int = NUM_FEATURES,
                          num_partitions=w2v_partitions or word2vec_partitions(tokens)).fit(tokens)
     embedded = w2v_model.transform(tokens)
     scaled = MinMaxScaler(inputCol="embedding", outputCol="features").fit(embedded).transform(embedded)
-    w2v = scaled.select("sentiment", "review", "label", "features")
+    w2v = project_features(scaled, ["sentiment", "review", "label"], "features")
     return {HTF: htf, TFIDF: tfidf, W2V: w2v}
 
 

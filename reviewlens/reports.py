@@ -262,15 +262,16 @@ def naive_bayes(spark: SparkSession, root: str, smoothing: float = 0.2) -> DataF
 def cross_validate(spark: SparkSession, root: str, classifiers: list[str] | None = None) -> DataFrame:
     """Mean weighted F1 of every grid point of every tuned classifier; best marked.
 
+    All classifiers tune on the positive/negative rows with hashed counts.
+
     The classifiers are tuned concurrently: each submits its own Spark jobs,
     so small iterative jobs of one model fill cores another leaves idle.
     """
     names = list(classifiers or TUNED_CLASSIFIERS)
     feed_models.feed_training_table(spark, root)
-    feed_models.feed_training_table(spark, root, multiclass=True)
 
     def tune(name):
-        model, _, _ = feed_models.tuned_feed_model(spark, root, name, multiclass=(name == "OneVsRest"))
+        model, _, _ = feed_models.tuned_feed_model(spark, root, name)
         return cv_rows(name, model) if model is not None else []
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -367,3 +368,63 @@ def delivery_repeats_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals_by_source(spark: SparkSession, root: str) -> DataFrame:
     return profiling.late_arrivals_by_source(read_feed(spark, root))
+
+
+# ------------------------------------------------- scoring and model reports
+
+FLAGSHIP = "NaiveBayes"
+
+
+def predict(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of tuned naive Bayes on hashed review text."""
+    return _test_predictions(spark, root, FLAGSHIP)
+
+
+def accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy (percent) of tuned naive Bayes, with its test-row count."""
+    return holdout_accuracy(spark, root, FLAGSHIP)
+
+
+def weighted_f1(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted F1 of tuned naive Bayes on the test rows, from its confusion counts."""
+    counts = evaluation.confusion_counts(_test_predictions(spark, root, FLAGSHIP))
+    return evaluation.weighted_f1_from_counts(counts).select(F.lit(FLAGSHIP).alias("Classifier"), "weighted_f1")
+
+
+def _result_row(spark: SparkSession, root: str, classifier: str) -> DataFrame:
+    hit = (F.col("label") == F.col("prediction")).cast("double")
+    preds = _test_predictions(spark, root, classifier)
+    return preds.agg((F.avg(hit) * F.lit(100.0)).alias("accuracy")).select(
+        F.lit("HTFfeaturizedData").alias("feature_set"), F.lit(classifier).alias("Classifier"), "accuracy",
+        evaluation.format_score(F.col("accuracy")).alias("Result"))
+
+
+def format_score(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of tuned logistic regression with its five-character score text."""
+    return _result_row(spark, root, "LogisticRegression")
+
+
+def union_results(spark: SparkSession, root: str) -> DataFrame:
+    """One comparison table from per-classifier result rows, appended by name."""
+    return profiling.union_all([_result_row(spark, root, c) for c in ("NaiveBayes", "LogisticRegression")])
+
+
+def model_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Save tuned naive Bayes, load it back and score the test rows with the loaded model."""
+    from pyspark.ml.tuning import CrossValidatorModel
+
+    from reviewlens.session import new_run_dir
+    from reviewlens.sources.storage import model_uri, save_model
+    model, table, _ = feed_models.tuned_feed_model(spark, root, FLAGSHIP)
+    uri = model_uri(new_run_dir(spark, "models"), FLAGSHIP, "HTFfeaturizedData")
+    save_model(model, uri)
+    loaded = CrossValidatorModel.load(uri)
+    return loaded.transform(table.where(F.col("split") == "test")).select("review_id", "label", "prediction")
+
+
+def project_features(spark: SparkSession, root: str) -> DataFrame:
+    """The embedding feature table projected to sentiment, review, label and features."""
+    from reviewlens.operators.features import project_features as project
+    table = features.scaled_embedding_features(read_feed(spark, root))
+    return project(table.join(unique_reviews(read_feed(spark, root), "review"), "review_id"),
+                   ["sentiment", "review", "label"], "features")
