@@ -1,14 +1,15 @@
 """Feature operators: label indexing, hashed counts, IDF, TF-IDF, word vectors.
 
 Vectors are MLlib vectors produced by JVM stages (``HashingTF``, ``IDF``,
-``Word2Vec``, ``MinMaxScaler``); long-form report views are derived from them
+``Word2Vec``); min-max scaling uses MLlib's ``Summarizer`` for the bounds and
+an exact per-element expression; long-form report views are derived from them
 row-locally.  Corpus statistics (document frequencies, class totals) are
 aggregates whose size is bounded by the feature width, not by the data.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import MinMaxScaler, StringIndexer, Word2Vec
+from pyspark.ml.feature import StringIndexer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,14 +224,40 @@ def document_embeddings(feed: DataFrame, num_partitions: int | None = None) -> D
     return model.transform(corpus).select("review_id", vector_to_array("embedding").alias("embedding"))
 
 
+def minmax_bounds(df: DataFrame, vector_col: str) -> F.Column:
+    """Per-dimension minimum and maximum of a vector column as one scalar subquery.
+
+    The result is a struct of two arrays (``lo``, ``hi``), computed by one
+    distributed aggregate when the query runs; vectors of different lengths
+    make it fail.
+    """
+    from pyspark.ml.stat import Summarizer
+    stats = df.select(Summarizer.metrics("min", "max").summary(F.col(vector_col)).alias("s"))
+    return stats.select(F.struct(vector_to_array("s.min").alias("lo"),
+                                 vector_to_array("s.max").alias("hi"))).scalar()
+
+
+def minmax_scaled(df: DataFrame, vector_col: str, bounds: F.Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: (x - min) / (max - min) per dimension, 0.5 where max = min.
+
+    The division is done as written, so a dimension's maximum maps to
+    exactly 1.0 and its minimum to 0.0.  The bounds are projected as a
+    column first, since a subquery cannot sit inside the per-element lambda.
+    """
+    with_bounds = df.withColumn("__bounds", bounds)
+    lo, hi = F.col("__bounds.lo"), F.col("__bounds.hi")
+    scaled = F.transform(vector_to_array(F.col(vector_col)), lambda x, i: F.when(
+        hi[i] == lo[i], F.lit(0.5)).otherwise((x - lo[i]) / (hi[i] - lo[i])))
+    return with_bounds.withColumn(out_col, scaled).drop("__bounds")
+
+
 def scaled_embedding_features(feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Word-embedding feature table: review vectors scaled per dimension to [0, 1]."""
     model, corpus = fit_word_vectors(feed, num_partitions)
     embedded = model.transform(corpus)
     labelled = label_indexer().fit(embedded).transform(embedded)
-    scaler = MinMaxScaler(inputCol="embedding", outputCol="scaled").fit(labelled)
-    return scaler.transform(labelled).select(
-        "review_id", "sentiment", "label", vector_to_array("scaled").alias("features"))
+    scaled = minmax_scaled(labelled, "embedding", minmax_bounds(labelled, "embedding"), "features")
+    return scaled.select("review_id", "sentiment", "label", "features")
 
 
 def minmax_scale(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -244,8 +271,7 @@ def minmax_scale(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
                              & ~F.exists(vector_col, lambda x: x.isNull()))
     vec = clean.select(id_col, label_col,
                        array_to_vector(F.col(vector_col).cast("array<double>")).alias("__v"))
-    model = MinMaxScaler(inputCol="__v", outputCol="__scaled").fit(vec)
-    return model.transform(vec).select(id_col, label_col, vector_to_array("__scaled").alias("scaled"))
+    return minmax_scaled(vec, "__v", minmax_bounds(vec, "__v"), "scaled").select(id_col, label_col, "scaled")
 
 
 def clip_unit(c) -> F.Column:

@@ -16,14 +16,15 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import IDF, MinMaxScaler, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import IDF, SQLTransformer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
-from reviewlens.operators.features import (VECTOR_SIZE, label_indexer, project_features, word2vec,
-                                           word2vec_partitions)
+from reviewlens.operators.features import (VECTOR_SIZE, label_indexer, minmax_bounds, minmax_scaled,
+                                           project_features, word2vec, word2vec_partitions)
 from reviewlens.sources.storage import table_uri, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,8 @@ def build_feature_tables(tokens: DataFrame, num_features: int = NUM_FEATURES,
     w2v_model = word2vec(output_col="embedding", vector_size=vector_size,
                          num_partitions=w2v_partitions or word2vec_partitions(tokens)).fit(tokens)
     embedded = w2v_model.transform(tokens)
-    scaled = MinMaxScaler(inputCol="embedding", outputCol="features").fit(embedded).transform(embedded)
+    scaled = minmax_scaled(embedded, "embedding", minmax_bounds(embedded, "embedding"), "__scaled").withColumn(
+        "features", array_to_vector("__scaled"))
     w2v = project_features(scaled, ["sentiment", "review", "label"], "features")
     return {HTF: htf, TFIDF: tfidf, W2V: w2v}
 

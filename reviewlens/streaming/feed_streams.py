@@ -120,20 +120,37 @@ def hashed_features(stream: DataFrame, table: str, checkpoint: str, num_features
 
 
 def windowed_class_counts(stream: DataFrame, table: str, checkpoint: str, window: str = "1 day",
-                          watermark: str = "30 days", available_now: bool = True,
+                          watermark: str = "120 days", available_now: bool = True,
                           interval: str | None = None) -> StreamingQuery:
     """Reviews per sentiment in event-time windows of ``posted_at``.
 
-    The watermark bounds both the window state and the de-duplication
-    state; reviews later than the watermark are not counted, and a window is
-    emitted once the watermark passes its end.
+    The watermark bounds the window and de-duplication state: live channels
+    arrive at most about 120 days after writing, so later reviews (archive
+    backfills) are left to the batch reports.  Each micro-batch writes the
+    windows it updated to its own ``batch_id=<n>`` folder (replayed batches
+    overwrite their folder); ``read_window_counts`` keeps the latest count of
+    each window, so windows still open when a run stops are reported too.
     """
     timed = stream.withWatermark("posted_at", watermark).dropDuplicatesWithinWatermark(["review_id"])
     counts = timed.groupBy(F.window("posted_at", window).alias("window"), "sentiment").agg(
         F.count(F.lit(1)).alias("count"))
-    flat = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "sentiment", "count")
-    return _append(flat, table, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                            "sentiment", "count")
+        flat.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Latest count per (window, sentiment) from the windowed counts table."""
+    from pyspark.sql.window import Window
+    df = spark.read.parquet(table)
+    latest = Window.partitionBy("window_start", "sentiment").orderBy(F.desc("batch_id"))
+    return (df.withColumn("__rn", F.row_number().over(latest)).where(F.col("__rn") == 1)
+            .select("window_start", "window_end", "sentiment", "count"))
 
 
 def score_reviews(stream: DataFrame, model: PipelineModel, table: str, checkpoint: str,

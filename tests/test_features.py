@@ -66,6 +66,16 @@ def test_minmax_golden_and_constant_dimension(spark):
     assert model.transform(probe).select(vector_to_array("s")).first()[0] == [0.5, -1.0]
 
 
+def test_minmax_column_golden(spark):
+    fit = spark.createDataFrame([([1.0, 2.0],), ([1.0, 4.0],)], "v array<double>").select(
+        array_to_vector("v").alias("v"))
+    bounds = FT.minmax_bounds(fit, "v")
+    probe = spark.createDataFrame([([1.0, 0.0],), ([1.0, 4.0],)], "v array<double>").select(
+        array_to_vector("v").alias("v"))
+    got = [r.s for r in FT.minmax_scaled(probe, "v", bounds, "s").collect()]
+    assert sorted(got) == [[0.5, -1.0], [0.5, 1.0]]
+
+
 def test_minmax_scale_drops_nulls_and_fails_on_mixed_lengths(spark):
     rows = [(1, 0, [1.0, 2.0]), (2, 1, [3.0, 2.0]), (3, 0, None), (4, 1, [None, 1.0])]
     df = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>")

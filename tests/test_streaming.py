@@ -78,3 +78,15 @@ def test_upsert_resumes_without_loss_or_duplicates(spark, scratch_dir):
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, once.collect()))
     ids = [r.review_id for r in resumed.collect()]
     assert sorted(ids) == [1, 3, 5, 6]
+
+
+def test_windowed_counts_keep_latest_per_window(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    for name, rows in (("a", ROWS), ("b", LATER)):
+        _land(spark, landing, name, rows)
+        q = S.windowed_class_counts(S.feed_stream(spark, f"{landing}/*", max_files_per_trigger=1), out, ckpt)
+        q.awaitTermination()
+        q.stop()
+    got = {(str(r.window_start.date()), r.sentiment): r["count"] for r in S.read_window_counts(spark, out).collect()}
+    assert got == {("2024-03-05", "positive"): 1, ("2024-03-05", "negative"): 1, ("2024-04-01", "Positive"): 1,
+                   ("2024-04-01", None): 1, ("2024-04-01", "negative"): 1, ("2024-05-01", "positive"): 1}
