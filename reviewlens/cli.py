@@ -1,6 +1,6 @@
 """Command-line entry for the batch job, runnable with spark-submit.
 
-    spark-submit -m reviewlens.cli INPUT_ROOT OUTPUT_ROOT [--classifiers A,B]
+    spark-submit --py-files reviewlens.zip reviewlens/cli.py INPUT_ROOT OUTPUT_ROOT [--classifiers A,B]
 
 Reads CSV uploads under INPUT_ROOT, writes feature tables and models under
 OUTPUT_ROOT and prints the comparison table.  Exits non-zero on the first
@@ -18,20 +18,23 @@ from pyspark.sql import SparkSession
 from reviewlens.plans.model_runs import sentiment_run
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(description="sentiment feature tables and classifier comparison")
     parser.add_argument("input_root")
     parser.add_argument("output_root")
     parser.add_argument("--classifiers", default="", help="comma-separated classifier names")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName("reviewlens-sentiment-run").getOrCreate()
+    own = spark is None
+    session = SparkSession.builder.appName("reviewlens-sentiment-run").getOrCreate() if own else spark
     try:
         names = [c for c in args.classifiers.split(",") if c] or None
-        sentiment_run(spark, args.input_root, args.output_root, names).show(100, truncate=False)
+        sentiment_run(session, args.input_root, args.output_root, names).show(100, truncate=False)
         return 0
     finally:
-        spark.stop()
+        if own:
+            session.stop()
 
 
 if __name__ == "__main__":

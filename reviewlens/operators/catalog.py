@@ -51,11 +51,16 @@ GROUP BY r.film_id, f.title
 
 
 def genre_class_balance(feed: DataFrame, films: DataFrame) -> DataFrame:
-    per_film = (unique_reviews(_counted(feed).where(F.col("film_id").isNotNull()), "film_id", "sentiment")
-                .groupBy("film_id", "sentiment").agg(F.count(F.lit(1)).alias("n")))
+    """Positive and negative reviews per lower-case genre.
+
+    The genre list is broadcast, so the join runs map-side on the
+    id-partitioned reviews and the hot film never moves; counts are then
+    combined per (genre, sentiment) before the only other shuffle.
+    """
+    reviews = unique_reviews(_counted(feed).where(F.col("film_id").isNotNull()), "film_id", "sentiment")
     genres = bounded_broadcast(film_genres(films))
-    return (per_film.join(genres, "film_id")
-            .groupBy("genre", "sentiment").agg(F.sum("n").cast("bigint").alias("count")))
+    return (reviews.join(genres, "film_id")
+            .groupBy("genre", "sentiment").agg(F.count(F.lit(1)).alias("count")))
 
 
 GENRE_CLASS_BALANCE_SQL = """
@@ -91,13 +96,17 @@ LEFT JOIN films f ON c.film_id = f.film_id WHERE c.rank <= 10
 
 
 def unknown_film_reviews(feed: DataFrame, films: DataFrame) -> DataFrame:
-    """Reviews whose film is null (null_film) or missing from the catalogue (unknown_film)."""
-    refs = feed.select("review_id", "film_id")
-    known = bounded_broadcast(films.select("film_id").distinct())
-    missing = refs.where(F.col("film_id").isNotNull()).join(known, "film_id", "left_anti")
-    flagged = refs.where(F.col("film_id").isNull()).unionByName(missing.select("review_id", "film_id"))
-    reason = F.when(F.col("film_id").isNull(), F.lit("null_film")).otherwise(F.lit("unknown_film"))
-    return unique_reviews(flagged, "film_id", reason.alias("reason"))
+    """Reviews whose film is null (null_film) or missing from the catalogue (unknown_film).
+
+    One pass: a broadcast left join against the catalogue ids marks known
+    films; null ids never match.
+    """
+    known = bounded_broadcast(films.select("film_id", F.lit(True).alias("__known")))
+    marked = feed.select("review_id", "film_id").join(known, "film_id", "left")
+    reason = (F.when(F.col("film_id").isNull(), F.lit("null_film"))
+              .when(F.col("__known").isNull(), F.lit("unknown_film")))
+    flagged = marked.select("review_id", "film_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return unique_reviews(flagged, "film_id", "reason")
 
 
 UNKNOWN_FILM_REVIEWS_SQL = """

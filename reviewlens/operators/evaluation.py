@@ -7,10 +7,8 @@ the feature width and class count) into long-form tables.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
 
 
 def accuracy_percent(predictions: DataFrame, label_col: str = "label") -> DataFrame:
@@ -41,9 +39,6 @@ def weighted_f1_from_counts(confusion: DataFrame, label_col: str = "label") -> D
     return per.agg((F.sum(f1 * F.col("actual")) / F.sum("actual")).alias("weighted_f1"))
 
 
-def _rows(spark: SparkSession, schema: Ty.StructType, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
 
 def logistic_coefficient_rows(spark: SparkSession, model) -> DataFrame:
     """(class_index, feature, weight, intercept) of a logistic regression model."""
@@ -84,12 +79,3 @@ def mlp_weight_count(labelled: DataFrame, num_features: int, label_col: str = "l
     n = (d + 1) * (d + 1) + (d + 2) * d + (d + 1) * k
     return labelled.agg(F.lit(num_features).cast("int").alias("n_features"),
                         k.cast("int").alias("n_classes"), n.alias("n_weights"))
-
-
-def predictions_frame(model, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Score ``rows`` and keep the given columns plus the prediction."""
-    return model.transform(rows).select(*keep, "prediction")
-
-
-def vector_column_array(c: str) -> F.Column:
-    return vector_to_array(c)

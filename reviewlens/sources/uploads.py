@@ -57,8 +57,7 @@ def upload_quality(records: DataFrame, uploads: DataFrame, key: str = "upload_id
     ``records`` holds (key, review, sentiment) per record; ``uploads`` holds
     (key, file_name, uploaded_at, body).  A retry is an upload whose file name
     and body equal those of an earlier upload (by time, then key).  Bodies are
-    compared through a SHA-256 digest and their length, so the window only
-    moves digests, not file contents.
+    compared through a SHA-256 digest and their length, so only digests move.
     """
     stats = records.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -67,9 +66,13 @@ def upload_quality(records: DataFrame, uploads: DataFrame, key: str = "upload_id
         F.count_if(F.col("sentiment").isNotNull() & ~F.col("sentiment").isin("positive", "negative"))
         .cast("bigint").alias("other_sentiments"))
     digest = uploads.select(key, "file_name", "uploaded_at",
-                            F.sha2(F.col("body"), 256).alias("__digest"), F.length("body").alias("__len"))
-    order = Window.partitionBy("file_name", "__digest", "__len").orderBy("uploaded_at", key)
-    flagged = digest.withColumn("is_repeat", F.row_number().over(order) > 1)
+                            F.sha2(F.col("body"), 256).alias("__digest"), F.length("body").alias("__len"),
+                            F.struct("uploaded_at", key).alias("__at"))
+    same = ["file_name", "__digest", "__len"]
+    # The earliest upload of each (name, body) is an aggregate, combined
+    # map-side, so a file retried many times never gathers in one task.
+    first = digest.groupBy(*same).agg(F.min("__at").alias("__first"))
+    flagged = digest.join(first, same).withColumn("is_repeat", F.col("__at") != F.col("__first"))
     zero = F.lit(0).cast("bigint")
     return (flagged.join(stats, key, "left")
             .select(key, "file_name",

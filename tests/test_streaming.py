@@ -90,3 +90,13 @@ def test_windowed_counts_keep_latest_per_window(spark, scratch_dir):
     got = {(str(r.window_start.date()), r.sentiment): r["count"] for r in S.read_window_counts(spark, out).collect()}
     assert got == {("2024-03-05", "positive"): 1, ("2024-03-05", "negative"): 1, ("2024-04-01", "Positive"): 1,
                    ("2024-04-01", None): 1, ("2024-04-01", "negative"): 1, ("2024-05-01", "positive"): 1}
+
+
+def test_feed_to_table_with_rocksdb_state(spark, scratch_dir):
+    previous = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    S.use_rocksdb_state(spark)
+    try:
+        table = _run_twice(spark, scratch_dir, S.feed_to_table)
+        assert sorted(r.review_id for r in table.collect()) == [1, 2, 3, 4, 5, 6]
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", previous)
