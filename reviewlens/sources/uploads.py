@@ -25,15 +25,19 @@ CSV_OPTIONS = {
 
 
 def read_upload_files(spark: SparkSession, path: str, schema: str = UPLOAD_SCHEMA,
-                      options: dict | None = None, record_numbers: bool = True) -> DataFrame:
-    """Records of every CSV file under ``path``.
+                      options: dict | None = None, record_numbers: bool = True,
+                      partitioned: bool = False) -> DataFrame:
+    """Records of every CSV file under ``path``, in folders at any depth.
 
-    Partition folders in the layout (such as ``upload_id=17/``) become columns.
-    With ``record_numbers``, ``file_path`` and ``record_no`` (from 1, in file
-    order) are added; numbering shuffles records by file, so jobs that do not
-    need it turn it off.
+    With ``partitioned``, the layout is read as ``key=value`` partition
+    folders (such as ``upload_id=17/``), which become columns.  With
+    ``record_numbers``, ``file_path`` and ``record_no`` (from 1, in file
+    order) are added; numbering shuffles records by file, so jobs that do
+    not need it turn it off.
     """
     opts = dict(CSV_OPTIONS)
+    if not partitioned:
+        opts["recursiveFileLookup"] = "true"
     opts.update(options or {})
     raw = spark.read.schema(schema).options(**opts).csv(path)
     return with_record_numbers(raw) if record_numbers else raw

@@ -24,7 +24,7 @@ def _land(folder, bodies):
 
 
 def _records(spark, folder):
-    df = read_upload_files(spark, folder)
+    df = read_upload_files(spark, folder, partitioned=True)
     return sorted((r.upload_id, r.record_no, r.review, r.sentiment) for r in df.collect())
 
 
@@ -55,6 +55,14 @@ def test_record_numbers_follow_file_order(spark, scratch_dir):
     assert [(n, r) for _, n, r, _ in recs] == [(i, f"r{i}") for i in range(1, 301)]
 
 
+def test_nested_folders_are_read(spark, scratch_dir):
+    nested = os.path.join(scratch_dir, "partner", "2024-01-01")
+    os.makedirs(nested)
+    with open(os.path.join(nested, "batch_00001.csv"), "w", newline="") as f:
+        f.write(GOLDEN)
+    assert read_upload_files(spark, scratch_dir, record_numbers=False).count() == 4
+
+
 def test_upload_quality_flags_retries(spark, scratch_dir):
     t = dt.datetime(2024, 1, 1)
     uploads = spark.createDataFrame([
@@ -64,7 +72,7 @@ def test_upload_quality_flags_retries(spark, scratch_dir):
         (4, "p/2024-01-03/batch_00003.csv", t, HEADER_ONLY),
     ], "upload_id bigint, file_name string, uploaded_at timestamp, body string")
     _land(scratch_dir, {1: GOLDEN, 2: GOLDEN, 3: GOLDEN, 4: HEADER_ONLY})
-    records = read_upload_files(spark, scratch_dir)
+    records = read_upload_files(spark, scratch_dir, partitioned=True)
     got = {r.upload_id: tuple(r)[2:] for r in upload_quality(records, uploads).collect()}
     assert got[1] == (4, 2, 1, 0, False)
     assert got[2] == (4, 2, 1, 0, True)
