@@ -25,7 +25,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("output_root")
     parser.add_argument("--classifiers", default="", help="comma-separated classifier names")
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log = logging.getLogger("reviewlens")
+    if not log.handlers:
+        handler = logging.StreamHandler()
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
+        log.addHandler(handler)
+    log.setLevel(logging.INFO)
     own = spark is None
     session = SparkSession.builder.appName("reviewlens-sentiment-run").getOrCreate() if own else spark
     try:

@@ -69,6 +69,7 @@ class ClassifierSpec:
     grid: Callable[[Estimator], list]               # estimator -> list of ParamMaps
     binary_only: bool = False
     tuned: bool = True
+    cost: int = 1                                   # relative tuning cost, to start long runs first
 
 
 def _grid(est, *axes) -> list:
@@ -91,33 +92,38 @@ def _mlp(num_features: int, num_classes: int) -> MultilayerPerceptronClassifier:
 REGISTRY: dict[str, ClassifierSpec] = {
     "LogisticRegression": ClassifierSpec(
         "LogisticRegression", lambda d, k: LogisticRegression(),
-        lambda e: _grid(e, (e.maxIter, [10, 15, 20]))),
+        lambda e: _grid(e, (e.maxIter, [10, 15, 20])), cost=3),
     "OneVsRest": ClassifierSpec(
         "OneVsRest", _ovr,
-        lambda e: _grid(e, (e.getClassifier().regParam, [0.1, 0.01]))),
+        lambda e: _grid(e, (e.getClassifier().regParam, [0.1, 0.01])), cost=4),
     "LinearSVC": ClassifierSpec(
         "LinearSVC", lambda d, k: LinearSVC(),
-        lambda e: _grid(e, (e.maxIter, [10, 15]), (e.regParam, [0.1, 0.01])), binary_only=True),
+        lambda e: _grid(e, (e.maxIter, [10, 15]), (e.regParam, [0.1, 0.01])), binary_only=True, cost=2),
     "NaiveBayes": ClassifierSpec(
         "NaiveBayes", lambda d, k: NaiveBayes(modelType="multinomial"),
         lambda e: _grid(e, (e.smoothing, [0.0, 0.2, 0.4, 0.6]))),
     "RandomForestClassifier": ClassifierSpec(
         "RandomForestClassifier", lambda d, k: RandomForestClassifier(seed=MODEL_SEED),
-        lambda e: _grid(e, (e.maxDepth, [2, 5, 10]))),
+        lambda e: _grid(e, (e.maxDepth, [2, 5, 10])), cost=3),
     "GBTClassifier": ClassifierSpec(
         "GBTClassifier", lambda d, k: GBTClassifier(seed=MODEL_SEED),
-        lambda e: _grid(e, (e.maxIter, [10, 15, 50, 100])), binary_only=True),
+        lambda e: _grid(e, (e.maxIter, [10, 15, 50, 100])), binary_only=True, cost=10),
     "DecisionTreeClassifier": ClassifierSpec(
         "DecisionTreeClassifier", lambda d, k: DecisionTreeClassifier(seed=MODEL_SEED),
-        lambda e: _grid(e, (e.maxBins, [10, 20, 40, 80, 100]))),
+        lambda e: _grid(e, (e.maxBins, [10, 20, 40, 80, 100])), cost=2),
     "MultilayerPerceptronClassifier": ClassifierSpec(
-        "MultilayerPerceptronClassifier", _mlp, lambda e: [], tuned=False),
+        "MultilayerPerceptronClassifier", _mlp, lambda e: [], tuned=False, cost=4),
 }
 
 ALL_CLASSIFIERS = list(REGISTRY)
 TUNED_CLASSIFIERS = [n for n, s in REGISTRY.items() if s.tuned]
 
 
+def longest_first(names: list[str]) -> list[str]:
+    """Classifier names ordered by falling tuning cost, so concurrent runs end together."""
+    return sorted(names, key=lambda n: -spec_of(n).cost)
+
+
 def spec_of(name: str) -> ClassifierSpec:
     """Look a classifier up by exact name; unknown names are rejected at once."""
     try:

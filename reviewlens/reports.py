@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES
 from reviewlens.operators import catalog, evaluation, features, profiling, sketches, text_reports
-from reviewlens.operators.training import TUNED_CLASSIFIERS, best_model, cv_rows, split_column
+from reviewlens.operators.training import TUNED_CLASSIFIERS, best_model, cv_rows, longest_first, split_column
 from reviewlens.plans import feed_models
+from reviewlens.plans.model_runs import MAX_CONCURRENT_RUNS
 from reviewlens.sources.feed import (EMBEDDINGS_TABLE, read_feed, read_feed_raw, read_films, read_table,
                                     unique_reviews)
 
@@ -274,8 +275,9 @@ def cross_validate(spark: SparkSession, root: str, classifiers: list[str] | None
         model, _, _ = feed_models.tuned_feed_model(spark, root, name)
         return cv_rows(name, model) if model is not None else []
 
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        results = list(pool.map(tune, names))
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_RUNS, len(names))) as pool:
+        results = dict(zip(longest_first(names), pool.map(tune, longest_first(names))))
+    results = [results[n] for n in names]
     rows = [r for part in results for r in part]
     return spark.createDataFrame(rows, "classifier string, params string, mean_f1 double, best boolean")
 
