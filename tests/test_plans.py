@@ -44,3 +44,25 @@ def test_catalogue_side_is_broadcast(spark):
 def test_filters_reach_the_scan(spark):
     plan = reports.filter_by_value(spark, _root())._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sentiment), EqualTo(sentiment,positive)]" in plan
+
+
+def _scans(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("film_reviews.parquet")
+
+
+def test_idf_and_tfidf_read_the_feed_once(spark):
+    assert _scans(reports.idf_weights(spark, _root())) == 1
+    df = reports.tfidf(spark, _root())
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("film_reviews.parquet") == 1
+
+
+def test_unknown_film_check_reads_the_feed_once(spark):
+    assert _scans(reports.unknown_film_reviews(spark, _root())) == 1
+
+
+def test_preview_reads_rows_through_an_id_filter(spark):
+    plan = reports.preview_rows(spark, _root())._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(review_id" in plan
