@@ -7,7 +7,9 @@ writes to a sink that survives restarts:
   exactly-once across restarts;
 * running totals (class counts, null profile) are complete-mode aggregates
   written by ``foreachBatch``, which overwrites the whole small result table
-  each micro-batch, so replaying a batch after a failure is harmless.
+  each micro-batch, so replaying a batch after a failure is harmless;
+* windowed counts (update mode) and upload records write each micro-batch
+  to its own ``batch_id=<n>`` folder, which a replay overwrites.
 
 Re-delivered reviews are dropped with streaming de-duplication on
 ``review_id``.  That state holds one key per review and never expires,
