@@ -112,16 +112,28 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
     common = postings.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = cut_lineage(postings.join(common, "bucket"))
     buckets = _adapted(shared, similarity)
-    candidates = buckets.select("id").distinct()
-    sets = cut_lineage(_sets(documents.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), width))
+    firsts = cut_lineage(
+        buckets.groupBy("id").agg(F.collect_list("bucket").alias("prefix"), F.first("shared").alias("shared")).join(classes.select("id", "n"), "id")
+    )
 
     def verify(pairs: DataFrame) -> DataFrame:
+        """Compare prefixes first, and read whole texts only of pairs that share enough of them."""
+        first, second = (firsts.select(*(F.col(name).alias(f"{name}_{side}") for name in firsts.columns)) for side in "ab")
+        promising = (
+            pairs.join(first, F.col("a") == F.col("id_a"))
+            .join(second, F.col("b") == F.col("id_b"))
+            .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("shared_a", "shared_b"))
+            .where(F.least("n_a", "n_b") * similarity.denominator >= F.greatest("n_a", "n_b") * similarity.numerator)
+        )
+        promising = cut_lineage(promising.select("a", "b"))
+        wanted = promising.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = cut_lineage(_sets(documents.join(_small(wanted), "doc_id", "left_semi"), width))
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - both
         enough = both * similarity.denominator >= union * similarity.numerator
-        return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+        return promising.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
     components = linked_through_buckets(buckets, verify)
     of_class = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
@@ -132,6 +144,12 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
     )
 
 
+def _small(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Let a list of ids travel to the texts while it is short; longer lists are joined by a shuffle."""
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def _adapted(shared: DataFrame, similarity: Fraction) -> DataFrame:
     """Choose each document's prefix length and keep the postings within it.
 
