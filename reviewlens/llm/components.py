@@ -22,6 +22,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def travelling(keyed: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Let a short table travel to the rows it is joined with; a longer one is joined by a shuffle."""
+    keyed = cut_lineage(keyed)
+    return F.broadcast(keyed) if keyed.count() <= most else keyed
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked id the smallest id it can reach: (id, component).
 
@@ -49,13 +55,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def linked_through_buckets(
     buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 2
 ) -> DataFrame:
-    """Find the components of all similar pairs that share enough buckets: (id, component).
+    """Find the components of all similar pairs that share a bucket: (id, component).
 
-    `buckets` has bucket, id, shared (how many buckets the id must share with a
-    similar one) and typical (higher for items that many others resemble).
+    `buckets` has bucket, id and typical (higher for items that many others
+    resemble). If it has a boolean column pairing, two similar items must share a
+    bucket where both have it set, and only these buckets form the last pairs.
     `verify` keeps those pairs (a, b) that are similar. In each hub round an id is
     compared with the most typical item of its buckets. Afterwards every pair from
-    different components that shares enough buckets is compared, so no link between
+    different components that meets in a bucket is compared, so no link between
     components is missed, whatever the hubs were.
     """
     spark = buckets.sparkSession
@@ -74,17 +81,12 @@ def linked_through_buckets(
         links = cut_lineage(links.union(verify(chosen.select(F.col("id").alias("a"), F.col("best.other").alias("b")))))
         components = cut_lineage(connected_components(links))
         joined = _with_components(buckets, components)
-    crowded = joined.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
-    left = cut_lineage(joined.join(crowded.select("bucket"), "bucket").select("bucket", "id", "shared", "component"))
-    other = left.select("bucket", *(F.col(name).alias(f"{name}_2") for name in ("id", "shared", "component")))
-    pairs = (
-        left.join(other, "bucket")
-        .where("id < id_2 and component <> component_2")
-        .groupBy(F.col("id").alias("a"), F.col("id_2").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("shared", "shared_2")).alias("needed"))
-        .where("n >= needed")
-    )
-    return connected_components(links.union(verify(pairs.select("a", "b"))))
+    pairing = joined.where("pairing") if "pairing" in buckets.columns else joined
+    crowded = pairing.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
+    left = cut_lineage(pairing.join(crowded.select("bucket"), "bucket").select("bucket", "id", "component"))
+    other = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
+    pairs = left.withColumnRenamed("id", "a").join(other, "bucket").where("a < b and component <> component_b").select("a", "b").distinct()
+    return connected_components(links.union(verify(pairs)))
 
 
 def _with_components(buckets: DataFrame, components: DataFrame) -> DataFrame:

@@ -7,9 +7,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.decontamination import find_passages
+from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.main_text import extract_main_text, fit_weights
+from reviewlens.llm.mixing import mix_to_targets
+from reviewlens.llm.passages import repeated_passages
 from reviewlens.llm.shingle_join import link_documents
 from reviewlens.llm.toxicity import fit_lexicon, score_toxicity
+from reviewlens.llm.vector_links import link_vectors
+
+# Share of the tokens that each language should have in training.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def in_fold(doc_id: str, folds: int) -> Column:
@@ -42,3 +50,36 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 or more of their three-word shingles."""
     return link_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, similarity=Fraction(9, 10))
+
+
+def repeated_passage_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every long passage that repeats an earlier one, with the place of the first."""
+    return repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item."""
+    return find_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    return score_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), in_fold("doc_id", 10))
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), similarity=0.9)
+
+
+def language_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Domain labels: the language of the documents that people have reviewed."""
+    reviewed = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id").distinct()
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.col("lang").alias("domain"))
+    return documents.join(reviewed, "doc_id", "left_semi")
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sampling rates of all documents for the target weights of four languages."""
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return mix_to_targets(documents, language_labels(spark, sf_dir), LANGUAGE_TARGETS).drop("text")

@@ -18,24 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import cut_lineage, linked_through_buckets
+from reviewlens.llm.components import cut_lineage, linked_through_buckets, travelling
 from reviewlens.llm.word_arrays import shingle_sets, text_slices, words_of
 
 BLOCK_SHINGLES = 3_000_000
 LONGER_BY = 4
 
 
-def frequent_shingles(documents: DataFrame, width: int, share: float = 0.002, most: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many documents hold, and how many, in the order of their hashes.
 
-    Every task counts its whole input in blocks and reports what at least `share` of
+    Every task counts its whole input in blocks and reports what at least three of
     a block's documents hold; of the sums the `most` highest are returned. They only
     decide the order of shingles, and any order leaves the links complete.
     """
 
     def frequent(found: list[np.ndarray]) -> pa.RecordBatch:
         shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        often = counts >= max(3, share * len(found))
+        often = counts >= 3
         return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
         )
         promising = cut_lineage(promising.select("a", "b"))
         wanted = promising.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = cut_lineage(_sets(documents.join(_small(wanted), "doc_id", "left_semi"), width))
+        sets = cut_lineage(_sets(documents.join(travelling(wanted), "doc_id", "left_semi"), width))
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))
@@ -144,12 +144,6 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
     )
 
 
-def _small(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Let a list of ids travel to the texts while it is short; longer lists are joined by a shuffle."""
-    ids = cut_lineage(ids)
-    return F.broadcast(ids) if ids.count() <= most else ids
-
-
 def _adapted(shared: DataFrame, similarity: Fraction) -> DataFrame:
     """Choose each document's prefix length and keep the postings within it.
 
@@ -166,7 +160,9 @@ def _adapted(shared: DataFrame, similarity: Fraction) -> DataFrame:
     shared = shared.withColumn("base", base)
     choice = shared.groupBy("id").agg(F.array_min(F.array(*costs))["shared"].alias("shared"), F.sum("holders").alias("typical"))
     return cut_lineage(
-        shared.join(choice, "id").where(F.col("place") < F.col("base") + F.col("shared") - 1).select("bucket", "id", "shared", "typical")
+        shared.join(choice, "id")
+        .where(F.col("place") < F.col("base") + F.col("shared") - 1)
+        .select("bucket", "id", "shared", "typical", (F.col("place") < F.col("base")).alias("pairing"))
     )
 
 
