@@ -24,7 +24,7 @@ END = np.uint64(0x51ED270B7A3C9D17)
 PAIR = np.uint64(0xA24BAED4963EE407)
 SMOOTHING = 0.1
 DISCOUNT = 0.5
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 24_000_000
 PAIR_WORD_COUNT = 20
 
 
@@ -107,7 +107,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (words
     alone) and score (the automaton), both as log10 probabilities of the whole text.
     A text is its words and one end; a null or empty text is the end alone. Words
-    with fewer than 20 uses in a chunk of 12 million characters have no pairs of
+    with fewer than 20 uses in a chunk of 24 million characters have no pairs of
     their own and are reached by failure arcs.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
