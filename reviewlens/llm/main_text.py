@@ -56,7 +56,8 @@ def fit_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
     weights stand: 1 for a word and -1 for a tag.
     """
     marked = pages.select("html").where(F.lower("html").rlike(r"<(article|main)[\s>]"))
-    sample = marked.orderBy(F.xxhash64("html")).limit(most_pages)
+    chosen = marked.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(most_pages)
+    sample = marked.withColumn("hash", F.xxhash64("html")).join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("html")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
