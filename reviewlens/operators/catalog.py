@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.operators.profiling import NEGATIVE, POSITIVE
-from reviewlens.sources.feed import bounded_broadcast, unique_reviews
+from reviewlens.sources.feed import unique_reviews
 
 
 def _counted(feed: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def film_sentiment_summary(feed: DataFrame, films: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).alias("n_reviews"),
                     F.count_if(F.col("sentiment") == POSITIVE).cast("bigint").alias("n_positive"),
                     F.count_if(F.col("sentiment") == NEGATIVE).cast("bigint").alias("n_negative")))
-    titles = bounded_broadcast(films.select("film_id", "title"))
+    titles = films.select("film_id", "title")
     return (per_film.join(titles, "film_id", "left")
             .select("film_id", "title", "n_reviews", "n_positive", "n_negative",
                     (F.col("n_positive") / F.col("n_reviews")).alias("positive_share")))
@@ -53,14 +53,14 @@ GROUP BY r.film_id, f.title
 def genre_class_balance(feed: DataFrame, films: DataFrame) -> DataFrame:
     """Positive and negative reviews per lower-case genre.
 
-    The genre list is broadcast, so the join runs map-side on the
-    id-partitioned reviews and the hot film never moves; counts are then
-    combined per (genre, sentiment) before the only other shuffle.
+    Reviews are counted per film before they meet its genres, so a film with
+    many reviews joins as one row per sentiment.
     """
     reviews = unique_reviews(_counted(feed).where(F.col("film_id").isNotNull()), "film_id", "sentiment")
-    genres = bounded_broadcast(film_genres(films))
-    return (reviews.join(genres, "film_id")
-            .groupBy("genre", "sentiment").agg(F.count(F.lit(1)).alias("count")))
+    genres = film_genres(films)
+    per_film = reviews.groupBy("film_id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    return (per_film.join(genres, "film_id")
+            .groupBy("genre", "sentiment").agg(F.sum("n").alias("count")))
 
 
 GENRE_CLASS_BALANCE_SQL = """
@@ -82,7 +82,7 @@ def most_reviewed_films(feed: DataFrame, films: DataFrame, k: int = 10) -> DataF
               .groupBy("film_id").agg(F.count(F.lit(1)).alias("n_reviews")))
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n_reviews"))).cast("int"))
     top = ranked.where(F.col("rank") <= k)
-    titles = bounded_broadcast(films.select("film_id", "title"))
+    titles = films.select("film_id", "title")
     return top.join(titles, "film_id", "left").select("film_id", "title", "n_reviews", "rank")
 
 
@@ -98,10 +98,10 @@ LEFT JOIN films f ON c.film_id = f.film_id WHERE c.rank <= 10
 def unknown_film_reviews(feed: DataFrame, films: DataFrame) -> DataFrame:
     """Reviews whose film is null (null_film) or missing from the catalogue (unknown_film).
 
-    One pass: a broadcast left join against the catalogue ids marks known
-    films; null ids never match.
+    One pass: a left join against the catalogue ids marks known films; null
+    ids never match.
     """
-    known = bounded_broadcast(films.select("film_id", F.lit(True).alias("__known")))
+    known = films.select("film_id", F.lit(True).alias("__known"))
     marked = feed.select("review_id", "film_id").join(known, "film_id", "left")
     reason = (F.when(F.col("film_id").isNull(), F.lit("null_film"))
               .when(F.col("__known").isNull(), F.lit("unknown_film")))
@@ -122,8 +122,8 @@ def accuracy_by_genre(predictions: DataFrame, films: DataFrame) -> DataFrame:
 
     ``predictions`` holds review_id, film_id, label and prediction.
     """
-    genres = bounded_broadcast(film_genres(films))
-    with_genre = predictions.join(genres, "film_id", "left")
-    hit = (F.col("label") == F.col("prediction")).cast("double")
-    return with_genre.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_test"), (F.avg(hit) * F.lit(100.0)).alias("accuracy"))
+    genres = film_genres(films)
+    hit = (F.col("label") == F.col("prediction")).cast("bigint")
+    per_film = predictions.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits"))
+    return per_film.join(genres, "film_id", "left").groupBy("genre").agg(
+        F.sum("n").alias("n_test"), (F.sum("hits") / F.sum("n") * F.lit(100.0)).alias("accuracy"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
 from reviewlens.operators.features import (VECTOR_SIZE, label_indexer, minmax_bounds, minmax_scaled,
-                                           project_features, word2vec, word2vec_partitions)
+                                           project_features, word2vec)
 from reviewlens.sources.storage import table_uri, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -67,14 +67,14 @@ def token_table(records: DataFrame) -> DataFrame:
 
 
 def build_feature_tables(tokens: DataFrame, num_features: int = NUM_FEATURES,
-                         vector_size: int = VECTOR_SIZE, w2v_partitions: int | None = None) -> dict[str, DataFrame]:
+                         vector_size: int = VECTOR_SIZE, w2v_partitions: int = 1) -> dict[str, DataFrame]:
     base = ["review", "sentiment", "label", "words", "filtered"]
     htf = hashing_tf("filtered", "features", num_features).transform(tokens).select(*base, "features")
     raw = hashing_tf("filtered", "rawfeatures", num_features).transform(tokens)
     tfidf = IDF(inputCol="rawfeatures", outputCol="features").fit(raw).transform(raw).select(
         *base, "rawfeatures", "features")
     w2v_model = word2vec(output_col="embedding", vector_size=vector_size,
-                         num_partitions=w2v_partitions or word2vec_partitions(tokens)).fit(tokens)
+                         num_partitions=w2v_partitions).fit(tokens)
     embedded = w2v_model.transform(tokens)
     scaled = minmax_scaled(embedded, "embedding", minmax_bounds(embedded, "embedding"), "__scaled").withColumn(
         "features", array_to_vector("__scaled"))

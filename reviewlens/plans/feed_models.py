@@ -5,7 +5,8 @@ an indexed label, a keyed train/test split and a fold number.  It is
 checkpointed to the shared folder before tuning: the iterative fits then
 read a short, reliable lineage, and a lost executor costs a re-read rather
 than a re-run of cleaning and de-duplication.  Tuned models are kept per
-session and input, so reports on one model reuse a single fit.
+session and input files, so reports on one model reuse a single fit until the
+feed changes.
 """
 
 from __future__ import annotations
@@ -17,12 +18,27 @@ from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
 from reviewlens.operators.features import binary_reviews, kept_word_lists, label_indexer
 from reviewlens.operators.training import best_model, fit_classifier, spec_of, with_split
 from reviewlens.session import shared_dir
-from reviewlens.sources.feed import read_feed
+from reviewlens.sources.feed import read_feed, read_feed_raw
 
 _TABLES: dict = {}
 _MODELS: dict = {}
 
 
+def _kept(cache: dict, key: tuple, state: tuple, make):
+    """The cached value for a key, made anew when the state of its input has changed."""
+    if key not in cache or cache[key][0] != state:
+        cache[key] = (state, make())
+    return cache[key][1]
+
+
+def _feed_state(spark: SparkSession, root: str) -> tuple:
+    """A digest of the feed's files, their sizes and modification times."""
+    files = read_feed_raw(spark, root).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
 def feed_training_table(spark: SparkSession, root: str, multiclass: bool = False,
                         num_features: int = NUM_FEATURES):
     """(table, label_indexer_model) for the binary or all-class feed model.
@@ -31,7 +47,8 @@ def feed_training_table(spark: SparkSession, root: str, multiclass: bool = False
     All-class rows: text and sentiment present, every exact string a class.
     """
     key = (spark.sparkContext.applicationId, root, multiclass, num_features)
-    if key not in _TABLES:
+
+    def make():
         feed = read_feed(spark, root)
         rows = (kept_word_lists(feed, extra=("film_id",)) if multiclass
                 else binary_reviews(feed, extra=("film_id",)))
@@ -40,8 +57,9 @@ def feed_training_table(spark: SparkSession, root: str, multiclass: bool = False
         table = with_split(vectors.select("review_id", "film_id", "sentiment", "label", "features"),
                            F.col("review_id"))
         shared_dir(spark)
-        _TABLES[key] = (table.checkpoint(eager=True), indexer)
-    return _TABLES[key]
+        return table.checkpoint(eager=True), indexer
+
+    return _kept(_TABLES, key, _feed_state(spark, root), make)
 
 
 def tuned_feed_model(spark: SparkSession, root: str, classifier: str, multiclass: bool = False,
@@ -49,14 +67,16 @@ def tuned_feed_model(spark: SparkSession, root: str, classifier: str, multiclass
     """(fitted model or None, table, indexer).  None when a binary-only model meets other than two labels."""
     spec = spec_of(classifier)
     key = (spark.sparkContext.applicationId, root, classifier, multiclass, num_features)
-    if key not in _MODELS:
+
+    def make():
         table, indexer = feed_training_table(spark, root, multiclass, num_features)
         n_classes = table.agg(F.count_distinct("label")).first()[0]
         model = None
         if not (spec.binary_only and n_classes != 2):
             model = fit_classifier(classifier, table.where(F.col("split") == "train"), num_features, n_classes)
-        _MODELS[key] = (model, table, indexer)
-    return _MODELS[key]
+        return model, table, indexer
+
+    return _kept(_MODELS, key, _feed_state(spark, root), make)
 
 
 def feed_predictions(spark: SparkSession, root: str, classifier: str, multiclass: bool = False,

@@ -2,11 +2,10 @@
 
 Each feed batch is merged by review_id: a review already in the table is
 replaced by its new row, a new review is inserted.  Every merge writes a
-complete new version of the table to ``<root>/version=<n>`` (n = number of
-batches applied); Spark's commit marker (``_SUCCESS``) makes a version
+complete new version of the table to ``<root>/version=<n>``; Spark's commit marker (``_SUCCESS``) makes a version
 visible.  A rerun recomputes version n from version n - 1, so a stop at any
-point loses nothing and repeats nothing: resuming starts after the last
-committed version.
+point loses nothing and repeats nothing: resuming starts at the
+latest ingestion time of the last committed version.
 
 Rows are narrow (id, label, sparse bucket list), and the merge is an
 anti-join of the previous version against the batch ids plus the batch.
@@ -20,13 +19,14 @@ from pyspark.sql import functions as F
 from reviewlens.functions.hashing import NUM_FEATURES
 from reviewlens.operators.features import hashed_reviews
 
-SCHEMA = "review_id bigint, sentiment string, buckets array<int>, counts array<double>"
+COLUMNS = ["review_id", "sentiment", "buckets", "counts"]
+SCHEMA = "review_id bigint, sentiment string, buckets array<int>, counts array<double>, ingested_at timestamp"
 
 
 def feature_rows(batch: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """(review_id, sentiment, buckets, counts) per kept review of a feed batch, once each."""
-    return hashed_reviews(batch.repartition("review_id"), num_features, extra=("sentiment",)).select(
-        "review_id", "sentiment", F.col("buckets").cast("array<int>").alias("buckets"), "counts")
+    """(review_id, sentiment, buckets, counts, ingested_at) per kept review of a feed batch, once each."""
+    return hashed_reviews(batch.repartition("review_id"), num_features, extra=("sentiment", "ingested_at")).select(
+        "review_id", "sentiment", F.col("buckets").cast("array<int>").alias("buckets"), "counts", "ingested_at")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -54,10 +54,8 @@ def latest_version(spark: SparkSession, root: str) -> int:
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    n = latest_version(spark, root)
-    if n == 0:
-        return spark.createDataFrame([], SCHEMA)
-    return spark.read.parquet(version_path(root, n))
+    """The table as last committed, without the ingestion times it resumes by."""
+    return current_at(spark, root, latest_version(spark, root)).select(*COLUMNS)
 
 
 def merge_batch(spark: SparkSession, root: str, batch_rows: DataFrame, version: int) -> None:
@@ -76,10 +74,18 @@ def current_at(spark: SparkSession, root: str, n: int) -> DataFrame:
 
 def apply_batches(spark: SparkSession, root: str, batches: list[DataFrame],
                   num_features: int = NUM_FEATURES) -> DataFrame:
-    """Merge feed batches in order, resuming after the last committed one."""
-    done = latest_version(spark, root)
-    for i, batch in enumerate(batches, start=1):
-        if i <= done:
-            continue
-        merge_batch(spark, root, feature_rows(batch, num_features), i)
+    """Merge feed batches in ingestion order, resuming from the latest ingestion time in the table.
+
+    Rows of just that time are merged again, which changes nothing, so the
+    batches of a resumed run may be cut differently.
+    """
+    version = latest_version(spark, root)
+    merged_to = current_at(spark, root, version).agg(F.max("ingested_at")).first()[0]
+    for batch in batches:
+        if merged_to is not None:
+            batch = batch.where(F.col("ingested_at") >= F.lit(merged_to))
+            if batch.isEmpty():
+                continue
+        version += 1
+        merge_batch(spark, root, feature_rows(batch, num_features), version)
     return current(spark, root)

@@ -18,10 +18,6 @@ UPLOADS_TABLE = "review_uploads"
 FEED_COLUMNS = ["review_id", "film_id", "source", "posted_at", "ingested_at", "review", "sentiment"]
 FEED_KEY = "review_id"
 
-# Sizes above which a catalogue side is no longer broadcast (rows).  The film
-# catalogue does not grow with review volume, but the bound is still checked.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -68,14 +64,3 @@ def kept(df: DataFrame, review: str = "review", sentiment: str = "sentiment") ->
 
 def read_films(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FILMS_TABLE)
-
-
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only when its row count is under ``limit``.
-
-    The count is one cheap aggregate over a catalogue-sized table.  Above the
-    limit the side is joined normally, and adaptive execution splits any
-    skewed partitions of the large side.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small

@@ -76,6 +76,11 @@ def test_upsert_resumes_without_loss_or_duplicates(spark, scratch_dir):
     resumed = upsert.apply_batches(spark, root, batches)
     once = upsert.apply_batches(spark, os.path.join(scratch_dir, "other"), [spark.createDataFrame(ROWS + LATER, SCHEMA)])
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, once.collect()))
+    recut = os.path.join(scratch_dir, "recut")
+    ordered = sorted(ROWS + LATER, key=lambda row: row[4])
+    upsert.apply_batches(spark, recut, [spark.createDataFrame(ordered[:2], SCHEMA)])
+    upsert.apply_batches(spark, recut, [spark.createDataFrame(ordered, SCHEMA)])
+    assert sorted(map(tuple, upsert.current(spark, recut).collect())) == sorted(map(tuple, once.collect()))
     ids = [r.review_id for r in resumed.collect()]
     assert sorted(ids) == [1, 3, 5, 6]
 
