@@ -53,7 +53,7 @@ def fit_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
     hash of their text. A token's weight is the log-odds of standing inside the
     marked element against outside it. Tags keep a negative weight and words a
     positive one, whatever a skewed sample says. Without such pages the default
-    weights stand: 1 for a word and -1 for a tag.
+    weights stand: 2 for a word and -1 for a tag.
     """
     marked = pages.select("html").where(F.lower("html").rlike(r"<(article|main)[\s>]"))
     chosen = marked.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(most_pages)
@@ -74,7 +74,7 @@ def fit_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
     schema = pa.schema([("name", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())])
     totals = sample.mapInArrow(counted, "name string, inside boolean, n bigint").groupBy("name", "inside").agg(F.sum("n"))
     counts = {(name, inside): n for name, inside, n in totals.collect()}
-    weights = {"": 1.0}
+    weights = {"": 2.0}
     for name in {name for name, _ in counts}:
         odds = math.log((counts.get((name, True), 0) + 1) / (counts.get((name, False), 0) + 1))
         weights[name] = max(0.5, min(3.0, odds)) if name == "" else min(-0.5, max(-8.0, odds - 1))
@@ -136,7 +136,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     open_tags: list[tuple[str, bool]] = []
     skipped = in_article = 0
     pending = 0.0
-    word = weights.get("", 1.0)
+    word = weights.get("", 2.0)
     marked = re.search(r"<(?:article|main)[\s>]", page, re.IGNORECASE) is not None
     for name, closing, words, rest in _tokens(page):
         if not name:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 QUOTES = "\"“”„«»‘’"
 WINDOW_CHARS = 60
-QUOTED_SHARE = 0.25
+QUOTED_SHARE = 0.15
 NEARBY_BONUS = 0.5
 CACHE_WORDS = 200_000
 MOST_STATES = 200_000
@@ -146,7 +146,6 @@ def fit_lexicon(
     candidates = (
         words.groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .where("toxic > 0")
         .select(beginnings.alias("term"), "toxic", "clean")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -157,36 +156,40 @@ def fit_lexicon(
     holders = (
         words.where("toxic = 1")
         .select("doc_id", beginnings.alias("term"))
-        .join(F.broadcast(candidates.select("term")), "term")
-        .groupBy("term")
+        .join(F.broadcast(candidates.select("term", "clean")), "term")
+        .groupBy("term", "clean")
         .agg(F.collect_set("doc_id").alias("documents"))
     )
-    terms = _covering_terms({row["term"]: set(row["documents"]) for row in holders.collect()})
+    found = holders.collect()
+    terms = _covering_terms({row["term"]: set(row["documents"]) for row in found}, {row["term"]: row["clean"] for row in found})
     lexicon = _calibrated(sample, terms, prior, n_toxic, n_clean)
     sample.unpersist()
     return lexicon
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Keep one of the labelled texts whose word sets share their smallest hash, as copies mostly do."""
-    words = F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda word: F.xxhash64(word))
-    return sample.withColumn("smallest", F.array_min(words)).dropDuplicates(["toxic", "smallest"]).drop("smallest")
+    """Keep one of the labelled texts whose word triples share their smallest hash, as copies mostly do."""
+    words = F.col("words")
+    triples = F.transform(words, lambda word, k: F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2)))
+    sample = sample.withColumn("words", F.split(F.lower("text"), r"[^\p{L}]+")).withColumn("smallest", F.array_min(triples))
+    return sample.dropDuplicates(["toxic", "smallest"]).drop("words", "smallest")
 
 
-def _covering_terms(holders: dict[str, set[int]], new_documents: int = 1) -> list[str]:
+def _covering_terms(holders: dict[str, set[int]], clean: dict[str, int], clean_cost: int = 20) -> list[str]:
     """Choose terms greedily, each by the toxic documents that no earlier term explains.
 
-    A term must explain `new_documents` more. Copies of one toxic text share all their
-    words; once a term explains them, the other words gain nothing. Of terms that explain equally much the longest is taken.
+    Each clean document that holds a term counts against `clean_cost` toxic ones. Copies
+    of one toxic text share all their words; once a term explains them, the other words
+    gain nothing. Of terms that explain equally much the longest is taken.
     """
-    queue = [(-len(found), -len(term), term) for term, found in holders.items()]
+    queue = [(clean_cost * clean[term] - len(found), -len(term), term) for term, found in holders.items()]
     heapq.heapify(queue)
     explained: set[int] = set()
     terms = []
     while queue:
         gain, length, term = heapq.heappop(queue)
-        left = len(holders[term] - explained)
-        if left < new_documents:
+        left = len(holders[term] - explained) - clean_cost * clean[term]
+        if left < 1:
             continue
         if left < -gain:
             heapq.heappush(queue, (-left, length, term))
