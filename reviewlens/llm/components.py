@@ -8,11 +8,15 @@ further comparison, and only items of different components are still paired.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.word_arrays import shingle_sets, text_slices, words_of
 from reviewlens.session import shared_dir
 
 
@@ -52,18 +56,50 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def can_be_similar(similarity: Fraction, side_a: str = "_a", side_b: str = "_b") -> Column:
+    """Whether two sets of shingles can reach a Jaccard similarity, by their sizes n and parity sketches.
+
+    Sets of that similarity differ in few shingles, and their sketches in no more
+    bits, so no similar pair is turned away.
+    """
+    sizes = F.col(f"n{side_a}") + F.col(f"n{side_b}")
+    bits = sum(F.bit_count(F.col(f"sketch{side_a}")[k].bitwiseXOR(F.col(f"sketch{side_b}")[k])) for k in range(8))
+    differ = F.greatest(bits, F.abs(F.col(f"n{side_a}") - F.col(f"n{side_b}")))
+    return differ * (similarity.denominator + similarity.numerator) <= sizes * (similarity.denominator - similarity.numerator)
+
+
+def similar_texts(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Keep the pairs (a, b) whose texts (id, text) have similar sets of `width`-word shingles.
+
+    Texts travel as they are: they compress well, unlike the hashes of their shingles.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_slices(batches, "text_a"):
+            left, right = (shingle_sets(words_of(piece.column(k)), width) for k in (2, 3))
+            enough = []
+            for one, other in zip(left, right, strict=True):
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                enough.append(both * similarity.denominator >= (len(one) + len(other) - both) * similarity.numerator)
+            yield piece.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
+
+    left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(compared, "a bigint, b bigint")
+
+
 def linked_through_buckets(
-    buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 2
+    buckets: DataFrame, sketches: DataFrame, similarity: Fraction, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 2
 ) -> DataFrame:
     """Find the components of all similar pairs that share a bucket: (id, component).
 
     `buckets` has bucket, id and typical (higher for items that many others
     resemble). If it has a boolean column pairing, two similar items must share a
     bucket where both have it set, and only these buckets form the last pairs.
-    `verify` keeps those pairs (a, b) that are similar. In each hub round an id is
+    `sketches` has id, n and sketch of each item (see can_be_similar). `verify` keeps those pairs (a, b) that are similar. In each hub round an id is
     compared with the most typical item of its buckets. Afterwards every pair from
-    different components that meets in a bucket is compared, so no link between
-    components is missed, whatever the hubs were.
+    different components that meets in a bucket and can be similar is compared, so no
+    link between components is missed, whatever the hubs were.
     """
     spark = buckets.sparkSession
     links = spark.createDataFrame([], "a bigint, b bigint")
@@ -83,9 +119,11 @@ def linked_through_buckets(
         joined = _with_components(buckets, components)
     pairing = joined.where("pairing") if "pairing" in buckets.columns else joined
     crowded = pairing.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
-    left = cut_lineage(pairing.join(crowded.select("bucket"), "bucket").select("bucket", "id", "component"))
-    other = left.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = left.withColumnRenamed("id", "a").join(other, "bucket").where("a < b and component <> component_b").select("a", "b").distinct()
+    meeting = pairing.join(crowded.select("bucket"), "bucket").select("bucket", "id", "component")
+    meeting = cut_lineage(meeting.join(sketches.select("id", "n", "sketch"), "id"))
+    left, right = (meeting.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "sketch"))) for side in "ab")
+    wanted = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & can_be_similar(similarity)
+    pairs = left.join(right, "bucket").where(wanted).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     return connected_components(links.union(verify(pairs)))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import cut_lineage, linked_through_buckets, travelling
-from reviewlens.llm.word_arrays import Words, mix, shingle_sets, text_slices, words_of
+from reviewlens.llm.components import can_be_similar, cut_lineage, linked_through_buckets, similar_texts, travelling
+from reviewlens.llm.word_arrays import Words, mix, parity_sketch, shingle_sets, text_slices, words_of
 
 WIDTH = 5
-SIMILARITY = 0.8
+SIMILARITY = Fraction(4, 5)
 MIN_WORDS = 40
 
 
-def tune_bands(similarity: float = SIMILARITY, recall: float = 0.999, most_hashes: int = 64) -> tuple[int, int]:
+def tune_bands(similarity: float = float(SIMILARITY), recall: float = 0.999, most_hashes: int = 64) -> tuple[int, int]:
     """Bands and rows per band that find pairs of the given similarity with the given recall.
 
     Among the choices within `most_hashes`, the one with the most rows lets the
@@ -54,9 +55,8 @@ def _digests(words: Words) -> np.ndarray:
     return mix(sums[words.rows[1:]] - sums[words.rows[:-1]])
 
 
-def _signatures(words: Words, long: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Band hashes of the chosen lines: one row of `bands` numbers each."""
-    sets = [s for s, chosen in zip(shingle_sets(words, WIDTH), long, strict=True) if chosen]
+def _signatures(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """Band hashes of sets of shingles: one row of `bands` numbers each."""
     if not sets:
         return np.zeros((0, bands), np.uint64)
     starts = np.cumsum([0, *map(len, sets)])[:-1]
@@ -72,24 +72,37 @@ def _signatures(words: Words, long: np.ndarray, bands: int, rows: int) -> np.nda
 
 
 def describe_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id, place (line number from 0), n_words, id (a digest of the words) and bands of each passage."""
+    """Each passage: doc_id, version (a hash of the text), place (line number from 0), n_words, id (a digest of
+    the words), n (number of shingles), sketch and bands."""
     bands, rows = tune_bands()
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, "text"):
-            words, row, place = _lines(piece.column(1))
+            words, row, place = _lines(piece.column(2))
             n_words = np.diff(words.rows)
             long = n_words >= min_words
             digest = _digests(words)[long]
-            signatures = _signatures(words, long, bands, rows).view(np.int64)
+            sets = [shingles for shingles, chosen in zip(shingle_sets(words, WIDTH), long, strict=True) if chosen]
+            signatures = _signatures(sets, bands, rows).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, signatures.size + 1, bands, dtype=np.int32)), pa.array(signatures.ravel()))
+            of_row = pa.array(row[long])
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0).take(pa.array(row[long])), pa.array(place[long]), pa.array(n_words[long].astype(np.int64)), pa.array(digest.view(np.int64)), lists],
-                names=["doc_id", "place", "n_words", "id", "bands"],
+                [
+                    piece.column(0).take(of_row),
+                    piece.column(1).take(of_row),
+                    pa.array(place[long]),
+                    pa.array(n_words[long].astype(np.int64)),
+                    pa.array(digest.view(np.int64)),
+                    pa.array([len(shingles) for shingles in sets], pa.int64()),
+                    pa.array([parity_sketch(shingles) for shingles in sets], pa.list_(pa.int64())),
+                    lists,
+                ],
+                names=["doc_id", "version", "place", "n_words", "id", "n", "sketch", "bands"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        described, "doc_id bigint, place bigint, n_words bigint, id bigint, bands array<bigint>"
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(
+        described,
+        "doc_id bigint, version bigint, place bigint, n_words bigint, id bigint, n bigint, sketch array<bigint>, bands array<bigint>",
     )
 
 
@@ -106,7 +119,9 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     passages = cut_lineage(describe_passages(documents, min_words))
     classes = cut_lineage(
         passages.groupBy("id").agg(
-            F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+            F.min(F.struct("doc_id", "place", "version")).alias("first"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("n", "sketch", "bands")),
         )
     )
     bands = classes.select("id", "copies", F.posexplode("bands").alias("band", "value"))
@@ -115,23 +130,19 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     buckets = cut_lineage(bands.join(common, "bucket"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        places = wanted.join(classes, "id").groupBy("first.doc_id").agg(F.collect_set("first.place").alias("places"))
-        sets = cut_lineage(_passage_sets(documents.join(travelling(places), "doc_id")))
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        return (
-            pairs.join(left, "a").join(right, "b").where(both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
-        )
-
-    def _passage_sets(chosen: DataFrame) -> DataFrame:
-        lines = F.transform("places", lambda place: F.element_at(F.split("text", "\n"), (place + 1).cast("int")))
-        return _line_sets(chosen.select(F.explode(lines).alias("text"))).dropDuplicates(["id"])
-
-    components = linked_through_buckets(buckets, verify)
-    grouped = passages.drop("bands").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        """Compare sketches first, and read the passages only of pairs that can be similar."""
+        first, second = (classes.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "n", "sketch"))) for side in "ab")
+        promising = pairs.join(first, F.col("a") == F.col("id_a")).join(second, F.col("b") == F.col("id_b")).where(can_be_similar(SIMILARITY))
+        promising = cut_lineage(promising.select("a", "b"))
+        wanted = promising.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id")
+        places = wanted.groupBy("first.doc_id", "first.version").agg(F.collect_list(F.struct("first.place", "id")).alias("places"))
+        lines = documents.withColumn("version", F.xxhash64("text")).join(travelling(places), ["doc_id", "version"])
+        passages = lines.select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
+        texts = passages.select("at.id", F.element_at("lines", (F.col("at.place") + 1).cast("int")).alias("text"))
+        return similar_texts(promising, texts, WIDTH, SIMILARITY)
+
+    components = linked_through_buckets(buckets, classes, SIMILARITY, verify)
+    grouped = passages.drop("version", "n", "sketch", "bands").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return (
         grouped.join(kept, "component")
@@ -141,18 +152,6 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     )
 
 
-def _line_sets(lines: DataFrame) -> DataFrame:
-    """The digest and the shingle set of single lines."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, "text"):
-            words = words_of(piece.column(0))
-            found = [shingles.view(np.int64) for shingles in shingle_sets(words, WIDTH)]
-            yield pa.RecordBatch.from_arrays([pa.array(_digests(words).view(np.int64)), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    return lines.mapInArrow(listed, "id bigint, shingles array<bigint>")
-
-
 def remove_passages(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     """The documents without the given passages; all rows and columns stay.
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import cut_lineage, linked_through_buckets, travelling
-from reviewlens.llm.word_arrays import shingle_sets, text_slices, words_of
+from reviewlens.llm.components import can_be_similar, cut_lineage, linked_through_buckets, similar_texts, travelling
+from reviewlens.llm.word_arrays import parity_sketch, shingle_sets, text_slices, words_of
 
 BLOCK_SHINGLES = 3_000_000
 LONGER_BY = 4
@@ -57,17 +57,18 @@ def frequent_shingles(documents: DataFrame, width: int, most: int = 500_000) ->
 
 
 def prefixes(documents: DataFrame, width: int, similarity: Fraction, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Per document: number of shingles, a digest of the set, and its longest prefix in the common order."""
+    """Per document: number of shingles, a digest and a sketch of the set, and its longest prefix in the common order."""
     known = np.append(frequent[0], np.uint64(2**64 - 1))
     ranks = np.append(np.log2(frequent[1]).astype(np.uint8) + 1, 0).astype(np.uint8)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches, "text"):
-            sizes, digests, firsts = [], [], []
+            sizes, digests, sketches, firsts = [], [], [], []
             for shingles in shingle_sets(words_of(piece.column(1)), width):
                 n = len(shingles)
                 sizes.append(n)
                 digests.append(_digest(shingles))
+                sketches.append(parity_sketch(shingles))
                 length = n - math.ceil(similarity * n) + 1 + LONGER_BY
                 at = np.searchsorted(known, shingles)
                 rank = np.where(known[at] == shingles, ranks[at], 0).astype(np.uint64)
@@ -75,12 +76,18 @@ def prefixes(documents: DataFrame, width: int, similarity: Fraction, frequent: t
                 few = np.argpartition(order, length)[:length] if length < n else np.arange(n)
                 firsts.append(shingles[few[np.argsort(order[few])]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "prefix"],
+                [
+                    piece.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(digests, pa.binary()),
+                    pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array(firsts, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "n_shingles", "digest", "sketch", "prefix"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        described, "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>"
+        described, "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, prefix array<bigint>"
     )
 
 
@@ -104,7 +111,7 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = cut_lineage(prefixes(documents, width, similarity, frequent_shingles(documents, width)))
     classes = described.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix")
     )
     smallest = math.ceil(1 / (1 - similarity)) - 1  # smaller sets are similar only if equal
     classes = cut_lineage(classes.where("id is not null"))
@@ -113,29 +120,24 @@ def link_documents(documents: DataFrame, width: int = 5, similarity: Fraction =
     shared = cut_lineage(postings.join(common, "bucket"))
     buckets = _adapted(shared, similarity)
     firsts = cut_lineage(
-        buckets.groupBy("id").agg(F.collect_list("bucket").alias("prefix"), F.first("shared").alias("shared")).join(classes.select("id", "n"), "id")
+        buckets.groupBy("id").agg(F.collect_list("bucket").alias("prefix"), F.first("shared").alias("shared")).join(classes.select("id", "n", "sketch"), "id")
     )
 
     def verify(pairs: DataFrame) -> DataFrame:
-        """Compare prefixes first, and read whole texts only of pairs that share enough of them."""
+        """Compare sketches and prefixes first, and read whole texts only of pairs that can be similar."""
         first, second = (firsts.select(*(F.col(name).alias(f"{name}_{side}") for name in firsts.columns)) for side in "ab")
         promising = (
             pairs.join(first, F.col("a") == F.col("id_a"))
             .join(second, F.col("b") == F.col("id_b"))
+            .where(can_be_similar(similarity))
             .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("shared_a", "shared_b"))
-            .where(F.least("n_a", "n_b") * similarity.denominator >= F.greatest("n_a", "n_b") * similarity.numerator)
         )
         promising = cut_lineage(promising.select("a", "b"))
         wanted = promising.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = cut_lineage(_sets(documents.join(travelling(wanted), "doc_id", "left_semi"), width))
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        union = F.size("of_a") + F.size("of_b") - both
-        enough = both * similarity.denominator >= union * similarity.numerator
-        return promising.join(left, "a").join(right, "b").where(enough).select("a", "b")
-
-    components = linked_through_buckets(buckets, verify)
+        texts = documents.join(travelling(wanted), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+        return similar_texts(promising, texts, width, similarity)
+
+    components = linked_through_buckets(buckets, classes, similarity, verify)
     of_class = classes.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.join(of_class, "digest", "left").select(
         "doc_id",
@@ -164,14 +166,3 @@ def _adapted(shared: DataFrame, similarity: Fraction) -> DataFrame:
         .where(F.col("place") < F.col("base") + F.col("shared") - 1)
         .select("bucket", "id", "shared", "typical", (F.col("place") < F.col("base")).alias("pairing"))
     )
-
-
-def _sets(documents: DataFrame, width: int) -> DataFrame:
-    """The whole shingle set of each document."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, "text"):
-            found = [shingles.view(np.int64) for shingles in shingle_sets(words_of(piece.column(1)), width)]
-            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "shingles"])
-
-    return documents.mapInArrow(listed, "id bigint, shingles array<bigint>")

@@ -127,3 +127,12 @@ def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
             yield mix(np.array([short], np.uint64))
         else:
             yield np.zeros(0, np.uint64)
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of the distinct shingles fell on it.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    odd = np.bincount((mix(shingles) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
