@@ -12,10 +12,13 @@ with their counts and gets back the totals of just these.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.llm.word_arrays import mix, text_slices, words_of
 from reviewlens.session import new_run_dir
@@ -61,28 +64,34 @@ def _chunk_counts(chunk: pa.Table) -> pa.Table:
     return pa.table({"chunk": number, "key": key, "context": pa.array(context, mask=~is_pair), "n": n})
 
 
+def _table(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from hashes to their values; hashes without a value give 0."""
+    order = np.argsort(keys)
+    keys, values = np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], 0)
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, values[at], 0)
+
+    return look_up
+
+
 def _scorer(n_tokens: int, n_words: int):
     total_weight = n_tokens + SMOOTHING * (n_words + 1)
 
-    def scored(documents: pa.Table, totals: pa.Table) -> pa.Table:
-        key = np.asarray(totals["key"]).view(np.uint64)
-        order = np.argsort(key)
-        key, total, mass = key[order], np.asarray(totals["total"])[order], np.asarray(totals["mass"])[order]
-
-        def look_up(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
-            if not len(key):
-                return np.zeros(len(wanted))
-            at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-            return np.where(key[at] == wanted, values[at], 0)
+    def scored(documents: pa.Table, model: pa.Table) -> pa.Table:
+        key, value = np.asarray(model["key"]).view(np.uint64), np.asarray(model["value"])
+        is_mass = np.asarray(model["is_mass"]).astype(np.bool_)
+        total, mass = _table(key[~is_mass], value[~is_mass]), _table(key[is_mass], value[is_mass])
 
         results = []
         for piece in text_slices(iter(documents.select(["text", "doc_id", "held_out"]).to_batches()), "text"):
             tokens, row, pairs, inner = _sequences(piece.column(0))
-            count = look_up(tokens, total)
+            count = total(tokens)
             word = (count + SMOOTHING) / total_weight
             state = np.where(inner, np.append(0, count[:-1]), 0)
-            left_over = 1 - np.append(0, look_up(tokens, mass)[:-1]) / np.maximum(state, 1)
-            arc = np.maximum(look_up(pairs, total) - DISCOUNT, 0) / np.maximum(state, 1)
+            left_over = 1 - np.append(0, mass(tokens)[:-1]) / np.maximum(state, 1)
+            arc = np.maximum(total(pairs) - DISCOUNT, 0) / np.maximum(state, 1)
             step = np.where(state > 0, arc + left_over * word, word)
             rows = piece.num_rows
             results.append(
@@ -114,20 +123,22 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks = int(size // CHUNK_CHARS) + 1
     dealt = documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(chunks)))
-    folder = new_run_dir(documents.sparkSession, "language-model")
     spark = documents.sparkSession
     counted = dealt.groupBy("chunk").applyInArrow(_chunk_counts, "chunk bigint, key bigint, context bigint, n bigint")
-    counted.write.parquet(f"{folder}/chunks")
-    used = spark.read.parquet(f"{folder}/chunks")
-    used.groupBy("key").agg(F.sum("n").alias("total"), F.max("context").alias("context")).write.parquet(f"{folder}/totals")
-    totals = spark.read.parquet(f"{folder}/totals")
-    n_tokens, n_words = (
-        totals.where("context is null").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
+    # A key has one row for each chunk that uses it, so a window holds few rows even for the commonest word.
+    users = Window.partitionBy("key")
+    totals = counted.select(
+        "chunk", "key", "context", F.sum("n").over(users).alias("total"), (F.col("chunk") == F.min("chunk").over(users)).alias("first")
+    )
+    folder = new_run_dir(spark, "language-model")
+    totals.where("total > 0").write.parquet(folder)
+    used = spark.read.parquet(folder)
+    words, pairs = used.where("context is null"), used.where("context is not null")
+    n_tokens, n_words = words.where("first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    masses = pairs.where("first").groupBy(F.col("context").alias("key")).agg(F.sum(F.col("total") - DISCOUNT).alias("value"))
+    wanted = used.select("chunk", "key", F.col("total").cast("double").alias("value"), F.lit(False).alias("is_mass")).union(
+        words.select("chunk", "key").join(masses, "key").select("chunk", "key", "value", F.lit(True))
     )
-    pairs = totals.where("context is not null and total > 0")
-    masses = pairs.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("total") - DISCOUNT).alias("mass"))
-    model = totals.where("total > 0").select("key", "total").join(masses, "key", "left")
-    wanted = used.select("chunk", "key").join(model, "key").select("chunk", "key", "total", F.coalesce("mass", F.lit(0.0)).alias("mass"))
     return (
         dealt.groupBy("chunk")
         .cogroup(wanted.groupBy("chunk"))
