@@ -60,11 +60,10 @@ def sparse_counts(words: DataFrame, num_features: int = NUM_FEATURES, words_col:
     without vector types.
     """
     vectors = hashing_tf(words_col, "__features", num_features).transform(words).drop(words_col)
-    dense = vector_to_array(F.col("__features"))
+    sparse = F.unwrap_udt("__features")
     return (vectors
-            .withColumn("buckets", F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)),
-                                            lambda i: dense[i] != 0.0))
-            .withColumn("counts", F.filter(dense, lambda x: x != 0.0))
+            .withColumn("buckets", sparse["indices"])
+            .withColumn("counts", sparse["values"])
             .drop("__features"))
 
 
@@ -116,8 +115,12 @@ def idf_table(feed: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     One pass over the feed: document frequencies and the review count come
     from the same per-bucket aggregate; the rest works on width + 1 rows.
     """
-    spark = feed.sparkSession
-    totals = _bucket_totals(hashed_reviews(feed, num_features), num_features)
+    return _idf_of_counts(hashed_reviews(feed, num_features), num_features)
+
+
+def _idf_of_counts(per_review: DataFrame, num_features: int) -> DataFrame:
+    spark = per_review.sparkSession
+    totals = _bucket_totals(per_review, num_features)
     grid = spark.range(-1, num_features).select(F.col("id").cast("int").alias("bucket"))
     full = grid.join(F.broadcast(totals), "bucket", "left").fillna(0, ["doc_freq", "firsts"])
     # A window over the width + 1 bucket rows only.
@@ -130,7 +133,7 @@ def idf_table(feed: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
 def tfidf_rows(feed: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """(review_id, bucket, weight = tf x idf); the idf table has one row per bucket."""
     per_review = hashed_reviews(feed, num_features)
-    idf = idf_table(feed, num_features)
+    idf = _idf_of_counts(per_review, num_features)
     return (explode_counts(per_review).join(F.broadcast(idf), "bucket")
             .select("review_id", "bucket", (F.col("tf") * F.col("idf")).alias("weight")))
 

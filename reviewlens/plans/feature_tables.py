@@ -17,7 +17,7 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import IDF, SQLTransformer, StopWordsRemover
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,15 +100,14 @@ def prepare_feature_tables(spark: SparkSession, records: DataFrame, output_root:
     return uris
 
 
-def feature_table_summary(spark: SparkSession, uris: dict[str, str], width: int = NUM_FEATURES) -> DataFrame:
+def feature_table_summary(spark: SparkSession, uris: dict[str, str]) -> DataFrame:
     """(feature_set, label, sentiment, n_rows, width) read back from the written tables."""
     parts = []
     for name, uri in uris.items():
         t = spark.read.parquet(uri)
         parts.append(t.groupBy(F.col("label").cast("double").alias("label"), "sentiment")
-                     .agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(name).alias("feature_set"), "label", "sentiment", "n_rows",
-                             F.lit(width).cast("int").alias("width")))
+                     .agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.size(vector_to_array("features"))).alias("width"))
+                     .select(F.lit(name).alias("feature_set"), "label", "sentiment", "n_rows", "width"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -26,15 +26,15 @@ from reviewlens.sources.feed import (EMBEDDINGS_TABLE, read_feed, read_feed_raw,
 # ----------------------------------------------------------------- profiling
 
 def row_count(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.row_count(read_feed(spark, root))
+    return profiling.row_count(read_feed_raw(spark, root))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.null_profile(read_feed(spark, root))
+    return profiling.null_profile(read_feed_raw(spark, root))
 
 
 def null_profile_by_source(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.null_profile_by_source(read_feed(spark, root))
+    return profiling.null_profile_by_source(read_feed_raw(spark, root))
 
 
 def filter_null_rows(spark: SparkSession, root: str, column: str = "review") -> DataFrame:
@@ -108,7 +108,7 @@ def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_loss_report(spark: SparkSession, root: str) -> DataFrame:
-    return text_reports.cleaning_loss_report(read_feed(spark, root))
+    return text_reports.cleaning_loss_report(read_feed_raw(spark, root))
 
 
 def empty_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def empty_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_count_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
-    return text_reports.token_count_stats_by_class(read_feed(spark, root))
+    return text_reports.token_count_stats_by_class(read_feed_raw(spark, root))
 
 
 def term_document_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -142,23 +142,23 @@ def index_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hashing_tf(spark: SparkSession, root: str) -> DataFrame:
-    return features.hashed_rows(read_feed(spark, root))
+    return features.hashed_rows(read_feed_raw(spark, root))
 
 
 def idf_weights(spark: SparkSession, root: str) -> DataFrame:
-    return features.idf_table(read_feed(spark, root))
+    return features.idf_table(read_feed_raw(spark, root))
 
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
-    return features.tfidf_rows(read_feed(spark, root))
+    return features.tfidf_rows(read_feed_raw(spark, root))
 
 
 def class_bucket_totals(spark: SparkSession, root: str) -> DataFrame:
-    return features.class_bucket_totals(read_feed(spark, root))
+    return features.class_bucket_totals(read_feed_raw(spark, root))
 
 
 def naive_bayes_weights(spark: SparkSession, root: str, smoothing: float = 0.2) -> DataFrame:
-    return features.naive_bayes_weights(read_feed(spark, root), smoothing)
+    return features.naive_bayes_weights(read_feed_raw(spark, root), smoothing)
 
 
 def word_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +202,7 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_word_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_word_count_quantiles(read_feed(spark, root))
+    return sketches.approx_word_count_quantiles(read_feed_raw(spark, root))
 
 
 def approx_top_terms(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -312,8 +312,8 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mlp_weight_count(spark: SparkSession, root: str) -> DataFrame:
-    table, _ = feed_models.feed_training_table(spark, root)
-    return evaluation.mlp_weight_count(table, NUM_FEATURES)
+    named = F.col("review").isNotNull() & F.col("sentiment").isin(profiling.POSITIVE, profiling.NEGATIVE)
+    return evaluation.mlp_weight_count(read_feed_raw(spark, root).where(named), NUM_FEATURES, "sentiment")
 
 
 _CONFUSION_SOURCES = {
@@ -425,8 +425,7 @@ def model_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_features(spark: SparkSession, root: str) -> DataFrame:
-    """The embedding feature table projected to sentiment, review, label and features."""
-    from reviewlens.operators.features import project_features as project
+    """The embedding feature table projected to sentiment, clean review text, label and features."""
     table = features.scaled_embedding_features(read_feed(spark, root))
-    return project(table.join(unique_reviews(read_feed(spark, root), "review"), "review_id"),
-                   ["sentiment", "review", "label"], "features")
+    clean = unique_reviews(read_feed(spark, root), T.clean_text(F.col("review")).alias("review"))
+    return features.project_features(table.join(clean, "review_id"), ["sentiment", "review", "label"], "features")

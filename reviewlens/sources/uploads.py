@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 UPLOAD_SCHEMA = "review string, sentiment string"
@@ -21,6 +22,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
+    "lineSep": "\n",
 }
 
 
@@ -39,10 +41,23 @@ def read_upload_files(spark: SparkSession, path: str, schema: str = UPLOAD_SCHEM
     if not partitioned:
         opts["recursiveFileLookup"] = "true"
     opts.update(options or {})
-    raw = spark.read.schema(schema).options(**opts).csv(path)
+    raw = without_line_ends(spark.read.schema(schema).options(**opts).csv(path), schema)
     return with_record_numbers(raw) if record_numbers else raw
 
 
+def without_line_ends(raw: DataFrame, schema: str = UPLOAD_SCHEMA) -> DataFrame:
+    """Take the CR of CR LF line ends out of freshly read CSV rows.
+
+    The reader ends lines at LF only, which keeps CR LF inside quoted fields as
+    it is.  The CR of a line end then closes the last field, or is all that an
+    empty line holds.
+    """
+    first, *_, last = StructType.fromDDL(schema).names
+    empty_line = F.col(first).eqNullSafe("\r") & F.col(last).isNull()
+    value = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return raw.where(~empty_line).withColumn(last, value)
+
+
 def with_record_numbers(raw: DataFrame) -> DataFrame:
     """Add ``file_path`` and ``record_no`` (1-based, in file order) to freshly read CSV rows.
 

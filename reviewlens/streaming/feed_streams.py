@@ -28,7 +28,7 @@ from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, explode_vector, hashing_tf
 from reviewlens.operators.profiling import kept_flag
 from reviewlens.sources.feed import FEED_COLUMNS
-from reviewlens.sources.uploads import CSV_OPTIONS, UPLOAD_SCHEMA, with_record_numbers
+from reviewlens.sources.uploads import CSV_OPTIONS, UPLOAD_SCHEMA, with_record_numbers, without_line_ends
 
 FEED_SCHEMA = ("review_id bigint, film_id bigint, source string, posted_at timestamp, "
                "ingested_at timestamp, review string, sentiment string")
@@ -169,7 +169,7 @@ def upload_stream(spark: SparkSession, folder: str, schema: str = UPLOAD_SCHEMA,
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder)
+    return without_line_ends(reader.csv(folder), schema)
 
 
 def ingest_uploads(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,

@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-import pytest
-
 from reviewlens.sources.uploads import read_upload_files, upload_quality
 
 # CSV bodies made up for the tests.
@@ -10,6 +8,7 @@ GOLDEN = 'review,sentiment\n"He said ""good"", good",positive\n,negative\n"",neg
 CRLF = 'review,sentiment\r\n"one, field",positive\r\n plain ,Positive\r\n'
 QUOTED_LF = 'review,sentiment\n"two\nlines, one field",positive\n'
 QUOTED_CRLF = 'review,sentiment\r\n"two\r\nlines",positive\r\n'
+CRLF_GAPS = 'review,sentiment\r\nno label,\r\n,negative\r\n"quoted","positive"\r\n\r\n'
 NO_FINAL_NEWLINE = 'review,sentiment\n"x",neg'
 EXTRA_EMPTY_LINE = 'review,sentiment\nfine,negative\n\n'
 HEADER_ONLY = 'review,sentiment\n'
@@ -42,10 +41,11 @@ def test_csv_line_ends_and_edges(spark, scratch_dir):
         (3, 1, "x", "neg"), (4, 1, "fine", "negative"), (6, 1, "two\nlines, one field", "positive")]
 
 
-@pytest.mark.xfail(reason="Spark's CSV parser turns CR LF inside a quoted field into LF", strict=True)
 def test_crlf_inside_quotes_is_kept(spark, scratch_dir):
-    _land(scratch_dir, {8: QUOTED_CRLF})
-    assert _records(spark, scratch_dir) == [(8, 1, "two\r\nlines", "positive")]
+    _land(scratch_dir, {8: QUOTED_CRLF, 9: CRLF_GAPS})
+    assert _records(spark, scratch_dir) == [
+        (8, 1, "two\r\nlines", "positive"),
+        (9, 1, "no label", None), (9, 2, None, "negative"), (9, 3, "quoted", "positive")]
 
 
 def test_record_numbers_follow_file_order(spark, scratch_dir):
