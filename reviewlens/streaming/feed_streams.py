@@ -75,7 +75,8 @@ def _overwrite_each_batch(df: DataFrame, table: str, checkpoint: str, available_
 
 
 def unique_feed(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered reviews however late they arrive."""
+    """Drop re-delivered reviews however late they arrive, with their ids kept on disk."""
+    use_rocksdb_state(stream.sparkSession)
     return stream.dropDuplicates(["review_id"])
 
 
@@ -133,6 +134,7 @@ def windowed_class_counts(stream: DataFrame, table: str, checkpoint: str, window
     overwrite their folder); ``read_window_counts`` keeps the latest count of
     each window, so windows still open when a run stops are reported too.
     """
+    use_rocksdb_state(stream.sparkSession)
     timed = stream.withWatermark("posted_at", watermark).dropDuplicatesWithinWatermark(["review_id"])
     counts = timed.groupBy(F.window("posted_at", window).alias("window"), "sentiment").agg(
         F.count(F.lit(1)).alias("count"))
