@@ -36,24 +36,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked id the smallest id it can reach: (id, component).
 
     `links` has columns a and b; direction, repeated rows and loops don't matter,
-    nulls are ignored, and ids without links to others are left out. Rounds of large-star and
-    small-star steps attach every id to a smaller neighbour until nothing changes,
-    which takes a number of rounds logarithmic in the longest chain.
+    nulls are ignored, and ids that reach no smaller one are left out. Rounds of
+    large-star and small-star steps attach every id to a smaller neighbour until each
+    hangs on the smallest, a number of rounds logarithmic in the longest chain. Links
+    are short rows, so three tasks a core carry them, however many partitions they came in.
     """
+    tasks = 3 * links.sparkSession.sparkContext.defaultParallelism
     either = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    stars = cut_lineage(either.distinct())
-    state = None
-    while (now := stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != state:
-        state = now
+    stars = cut_lineage(either.distinct().coalesce(tasks))
+    while not _settled(stars):
         both = stars.union(stars.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v")
-        stars = cut_lineage(small.union(lowest.select("u", "low")).distinct())
-    return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
-        stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
-    )
+        stars = cut_lineage(small.union(lowest.select("u", "low")).distinct().coalesce(tasks))
+    return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether every id hangs on one smaller id only, which hangs on none."""
+    ends = stars.selectExpr("inline(array(named_struct('id', u, 'up', 1), named_struct('id', v, 'up', 0)))")
+    held = ends.groupBy("id").agg(F.sum("up").alias("smaller"), F.min("up").alias("leaf"))
+    return held.where("smaller > 1 or smaller = 1 and leaf = 0").isEmpty()
 
 
 def can_be_similar(similarity: Fraction, side_a: str = "_a", side_b: str = "_b") -> Column:
@@ -91,7 +96,7 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fr
 def linked_through_buckets(
     buckets: DataFrame, sketches: DataFrame, similarity: Fraction, verify: Callable[[DataFrame], DataFrame], hub_rounds: int = 2
 ) -> DataFrame:
-    """Find the components of all similar pairs that share a bucket: (id, component).
+    """Find the components of all similar pairs that share a bucket: (id, component), without ids that reach no smaller one.
 
     `buckets` has bucket, id and typical (higher for items that many others
     resemble). If it has a boolean column pairing, two similar items must share a
@@ -102,9 +107,8 @@ def linked_through_buckets(
     link between components is missed, whatever the hubs were.
     """
     spark = buckets.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
+    components = spark.createDataFrame([], "id bigint, component bigint")
     joined = buckets.withColumn("component", F.col("id"))
-    components = None
     for _ in range(hub_rounds):
         hubs = joined.groupBy("bucket").agg(
             F.max(F.struct("typical", "id", "component")).alias("hub"),
@@ -114,8 +118,8 @@ def linked_through_buckets(
         met = joined.join(hubs.where("first <> last"), "bucket").where("component <> hub.component")
         best = met.groupBy("id", F.col("hub.id").alias("other")).agg(F.count("*").alias("n"), F.max("hub.typical").alias("typical"))
         chosen = best.groupBy("id").agg(F.max(F.struct("n", "typical", "other")).alias("best"))
-        links = cut_lineage(links.union(verify(chosen.select(F.col("id").alias("a"), F.col("best.other").alias("b")))))
-        components = cut_lineage(connected_components(links))
+        found = verify(chosen.select(F.col("id").alias("a"), F.col("best.other").alias("b")))
+        components = connected_components(components.toDF("a", "b").union(found))
         joined = _with_components(buckets, components)
     pairing = joined.where("pairing") if "pairing" in buckets.columns else joined
     crowded = pairing.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
@@ -124,7 +128,7 @@ def linked_through_buckets(
     left, right = (meeting.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "sketch"))) for side in "ab")
     wanted = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & can_be_similar(similarity)
     pairs = left.join(right, "bucket").where(wanted).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    return connected_components(links.union(verify(pairs)))
+    return connected_components(components.toDF("a", "b").union(verify(pairs)))
 
 
 def _with_components(buckets: DataFrame, components: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
+from reviewlens.llm.components import connected_components
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.mixing import mix_to_targets
 from reviewlens.llm.passages import remove_passages, repeated_passages
@@ -100,3 +101,11 @@ def test_mixing_meets_targets(spark):
     expected = sum(row.rate * row.n_tokens * np.array(row.shares) for row in mixed)
     assert len(mixed) == 202 and np.allclose(expected, 5000, rtol=0.01) and all(row.rate >= 0 for row in mixed)
     assert all(row.domain == rows[row.doc_id][2] for row in mixed if row.doc_id < 900)
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(k, k + 1) for k in range(100, 160)]
+    links = [*chain, (7, 3), (3, 9), (9, 7), (5, 5), (None, 1), (20, 22), (22, 20), (21, 22)]
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    expected = {(k, 100) for k in range(101, 161)} | {(7, 3), (9, 3), (21, 20), (22, 20)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
