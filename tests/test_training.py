@@ -58,9 +58,7 @@ def test_mlp_weight_count_matches_a_fitted_network(spark):
 
 def test_every_classifier_learns_a_separable_corpus(spark):
     tables = _tables(spark, 2)
-    # The gradient-boosted grid is cut to one point to keep the test short;
-    # every other classifier runs its full default grid.
-    result = compare_classifiers(spark, tables, grid_overrides={"GBTClassifier": {"maxIter": [10]}}).collect()
+    result = compare_classifiers(spark, tables).collect()
     assert len(result) == 24
     for r in result:
         assert r.accuracy is not None and r.accuracy >= 95.0, (r.feature_set, r.Classifier, r.accuracy)
