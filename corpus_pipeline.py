@@ -18,6 +18,7 @@ from reviewlens.llm.passages import remove_passages, repeated_passages
 from reviewlens.llm.queries import LANGUAGE_TARGETS, language_labels
 from reviewlens.llm.shingle_join import link_documents
 from reviewlens.llm.toxicity import fit_lexicon, score_toxicity
+from reviewlens.llm.word_runs import remove_runs, repeated_runs
 from reviewlens.session import new_run_dir
 
 
@@ -38,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long passages that an earlier document has too."""
-    return remove_passages(docs, repeated_passages(docs))
+    """Remove long passages that stand earlier too: similar lines, then equal runs of words in what is left."""
+    left = remove_passages(docs, repeated_passages(docs))
+    return remove_runs(left, repeated_runs(left))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

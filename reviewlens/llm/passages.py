@@ -152,15 +152,20 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     )
 
 
-def remove_passages(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+def remove_passages(documents: DataFrame, repeated: DataFrame, blank: bool = False) -> DataFrame:
     """The documents without the given passages; all rows and columns stay.
 
-    An n_chars column is counted anew for texts that change.
+    An n_chars column is counted anew for texts that change. With `blank`, spaces
+    take the place of the passages, so that the other text keeps its position.
     """
     places = repeated.groupBy("doc_id").agg(F.collect_set("place").alias("_places"))
-    left = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains(F.col("_places"), k.cast("long"))), "\n"
-    )
+    is_repeated = lambda k: F.array_contains(F.col("_places"), k.cast("long"))
+    lines = F.split("text", "\n")
+    if blank:
+        lines = F.transform(lines, lambda line, k: F.when(is_repeated(k), F.repeat(F.lit(" "), F.length(line))).otherwise(line))
+    else:
+        lines = F.filter(lines, lambda line, k: ~is_repeated(k))
+    left = F.array_join(lines, "\n")
     joined = documents.join(travelling(places), "doc_id", "left").withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in documents.columns:
         counted = F.length("text").cast(documents.schema["n_chars"].dataType)

@@ -7,14 +7,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.components import cut_lineage
 from reviewlens.llm.decontamination import find_passages
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.main_text import extract_main_text, fit_weights
 from reviewlens.llm.mixing import mix_to_targets
-from reviewlens.llm.passages import repeated_passages
+from reviewlens.llm.passages import remove_passages, repeated_passages
 from reviewlens.llm.shingle_join import link_documents
 from reviewlens.llm.toxicity import fit_lexicon, score_toxicity
 from reviewlens.llm.vector_links import link_vectors
+from reviewlens.llm.word_runs import repeated_runs
 
 # Share of the tokens that each language should have in training.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -53,8 +55,15 @@ def shingle_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passage_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every long passage that repeats an earlier one, with the place of the first."""
-    return repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Every long passage that repeats an earlier one, with the place of the first.
+
+    Whole lines have their line numbers as place and kept_place. Repeated runs of words
+    in what these lines leave have the characters where they start and end instead.
+    """
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    lines = cut_lineage(repeated_passages(documents))
+    runs = repeated_runs(remove_passages(documents, lines, blank=True)).drop("version")
+    return lines.unionByName(runs, allowMissingColumns=True)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

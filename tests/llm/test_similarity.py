@@ -14,6 +14,7 @@ from reviewlens.llm.mixing import mix_to_targets
 from reviewlens.llm.passages import remove_passages, repeated_passages
 from reviewlens.llm.shingle_join import link_documents
 from reviewlens.llm.vector_links import link_vectors
+from reviewlens.llm.word_runs import remove_runs, repeated_runs
 
 
 def _copies(seed, groups=12, words=120):
@@ -66,6 +67,29 @@ def test_repeated_passages_are_cut_once(spark):
     assert left[0] == rows[0][1] and left[1] == "intro 1\nend 1" and left[90] is None and left[None] == passages[0]
 
 
+def test_runs_repeat_inside_running_text(spark):
+    words = lambda name, n: [f"{name}{k}é" for k in range(n)]
+    shared, period = words("s", 54), words("p", 15) * 6
+    broken = "\n".join(" ".join(shared[k : k + 9]) for k in range(0, 54, 9))
+    texts = {
+        1: " ".join(words("a", 30) + shared + words("b", 9)),
+        2: " ".join(words("c", 7)) + " " + broken.upper().replace("É", "é") + " " + " ".join(words("d", 50)),
+        3: " ".join(words("e", 5) + shared[:39] + words("f", 5)),
+        4: " ".join(period),
+        5: None,
+        6: "",
+    }
+    documents = spark.createDataFrame([*texts.items(), (None, texts[1])], "doc_id bigint, text string")
+    runs = repeated_runs(documents)
+    found = {row.doc_id: row for row in runs.collect()}
+    assert {i: (row.kept_doc_id, row.n_words) for i, row in found.items()} == {2: (1, 54), 4: (4, 45)}
+    assert texts[2][found[2].start_char : found[2].end_char].lower() == broken
+    assert texts[1][found[2].kept_start_char :].startswith(" ".join(shared))
+    left = {row.doc_id: row.text for row in remove_runs(documents, runs).collect()}
+    assert left.pop(2).split() == words("c", 7) + words("d", 50) and left.pop(4).split() == period[:45]
+    assert left == {1: texts[1], 3: texts[3], 5: None, 6: "", None: texts[1]}
+
+
 def test_language_model_scores(spark):
     rows = [(i, t) for i, t in enumerate(_copies(3))] + [(900, None), (901, "unseen words")]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
