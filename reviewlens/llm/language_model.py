@@ -28,7 +28,6 @@ PAIR = np.uint64(0xA24BAED4963EE407)
 SMOOTHING = 0.1
 DISCOUNT = 0.5
 CHUNK_CHARS = 24_000_000
-PAIR_WORD_COUNT = 20
 
 
 def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +41,7 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def _chunk_counts(chunk: pa.Table) -> pa.Table:
-    """Distinct words of a chunk, and pairs of words that are frequent in it, with their counts in training texts."""
+    """Distinct words and word pairs of a chunk with their counts in training texts."""
     tokens, trained, pairs, first = [], [], [], []
     for piece in text_slices(iter(chunk.select(["text", "held_out"]).to_batches()), "text"):
         found, row, pair, inner = _sequences(piece.column(0))
@@ -52,13 +51,11 @@ def _chunk_counts(chunk: pa.Table) -> pa.Table:
         pairs.append(pair)
         first.append(inner)
     tokens, trained, pairs, inner = (np.concatenate(x) for x in (tokens, trained, pairs, first))
-    words, number, times = np.unique(tokens, return_inverse=True, return_counts=True)
-    frequent = (times >= PAIR_WORD_COUNT)[number]
-    states = inner & frequent & np.append(False, frequent[:-1])
-    arcs, at, arc_number = np.unique(pairs[states], return_index=True, return_inverse=True)
+    words, number = np.unique(tokens, return_inverse=True)
+    arcs, at, arc_number = np.unique(pairs[inner], return_index=True, return_inverse=True)
     key = np.concatenate([words, arcs]).view(np.int64)
-    context = np.concatenate([np.zeros(len(words), np.uint64), np.append(END, tokens[:-1])[states][at]]).view(np.int64)
-    n = np.concatenate([np.bincount(number, trained, len(words)), np.bincount(arc_number, trained[states], len(arcs))]).astype(np.int64)
+    context = np.concatenate([np.zeros(len(words), np.uint64), np.append(END, tokens[:-1])[inner][at]]).view(np.int64)
+    n = np.concatenate([np.bincount(number, trained, len(words)), np.bincount(arc_number, trained[inner], len(arcs))]).astype(np.int64)
     is_pair = np.arange(len(key)) >= len(words)
     number = pa.array(np.full(len(key), chunk["chunk"][0].as_py()), pa.int64())
     return pa.table({"chunk": number, "key": key, "context": pa.array(context, mask=~is_pair), "n": n})
@@ -115,9 +112,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (words
     alone) and score (the automaton), both as log10 probabilities of the whole text.
-    A text is its words and one end; a null or empty text is the end alone. Words
-    with fewer than 20 uses in a chunk of 24 million characters have no pairs of
-    their own and are reached by failure arcs.
+    A text is its words and one end; a null or empty text is the end alone. Every
+    word pair of the training texts counts, so a score depends on the text and the
+    model only, not on how documents are dealt into chunks.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
     size = documents.agg(F.sum(F.length("text"))).first()[0] or 0

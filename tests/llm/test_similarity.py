@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from reviewlens.llm import language_model
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.mixing import mix_to_targets
@@ -103,6 +105,27 @@ def test_language_model_scores(spark):
     assert sum(found[i].score for i in range(60)) > sum(found[i].base_score for i in range(60))
 
 
+def test_all_word_pairs_count_however_texts_are_dealt(spark, monkeypatch):
+    texts = [*_copies(3), "w1 w2", "w1 w2", "once only", "unseen words"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(language_model, "CHUNK_CHARS", 5000)
+    found = {row.doc_id: row.score for row in score_texts(documents, F.col("doc_id") % 5 == 0).collect()}
+    tokens = [[*text.split(), None] for text in texts]
+    trained = [text for i, text in enumerate(tokens) if i % 5]
+    counts = Counter(token for text in trained for token in text)
+    pairs = Counter(pair for text in trained for pair in pairwise(text))
+    masses = Counter()
+    for (first, _), n in pairs.items():
+        masses[first] += n - 0.5
+    smoothed = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    for i, text in enumerate(tokens):
+        expected = math.log10((counts[text[0]] + 0.1) / smoothed)
+        for first, second in pairwise(text):
+            word, n = (counts[second] + 0.1) / smoothed, counts[first]
+            expected += math.log10(max(pairs[first, second] - 0.5, 0) / n + (1 - masses[first] / n) * word if n else word)
+        assert math.isclose(found[i], expected)
+
+
 def test_vector_links_equal_brute_force(spark):
     random_ = np.random.default_rng(4)
     centres = random_.standard_normal((40, 16))
