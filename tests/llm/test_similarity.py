@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language_model
+from reviewlens.llm import language_model, vector_links
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.mixing import mix_to_targets
@@ -140,6 +140,23 @@ def test_vector_links_equal_brute_force(spark):
     assert all(tuple(found[i]) == (i, 0, i, True) for i in range(900, 904))
 
 
+def test_large_groups_of_near_vectors_are_compared_in_blocks(spark, monkeypatch):
+    random_ = np.random.default_rng(5)
+    vectors = np.concatenate([np.ones((300, 16)), random_.standard_normal((300, 16))]) + 0.2 * random_.standard_normal((600, 16))
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_links, "LEAF_ROWS", 100)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {row.vec_id: row for row in link_vectors(table, 0.95).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[:300] @ unit[:300].T >= 0.95
+    counted = np.array([found[i].n_links for i in range(300)])
+    assert (counted <= near.sum(axis=1) - 1).all() and counted.sum() > 0.99 * (near.sum() - 300)
+    placed = table.select(F.col("vec_id").alias("id"), F.array(F.lit(7)).alias("leaves"))
+    groups = vector_links.paired_blocks(placed, 50).groupBy("leaf", "low", "high").count().collect()
+    assert len(groups) == 78 and max(row["count"] for row in groups) < 200
+    assert len(vector_links.Tree(unit[300:340], 6, 0.0, 1).middles) == 63
+
+
 def test_mixing_meets_targets(spark):
     random_ = random.Random(6)
     rows = [(i, " ".join(f"{'a' if i % 4 else 'b'}{random_.randrange(30)}" for _ in range(50)), "a" if i % 4 else "b") for i in range(200)]
