@@ -152,13 +152,15 @@ def _adapted(shared: DataFrame, similarity: Fraction) -> DataFrame:
     A prefix longer by k must share k more shingles. The holders of its shingles
     are an upper bound of what it meets, and divided by the number it must share,
     of what is compared; comparing costs about as much as reading `weight` postings.
+    No more may be demanded than the fewest shingles that a similar set has in common.
     """
     weight = 20
     base = F.col("n") - F.ceil(F.col("n") * F.lit(similarity.numerator) / F.lit(similarity.denominator)) + 1
     costs = []
     for k in range(1, LONGER_BY + 2):
         met = F.sum(F.when(F.col("place") < F.col("base") + (k - 1), F.col("holders") - 1).otherwise(0))
-        costs.append(F.struct((met * (1 + F.lit(weight) / k)).alias("cost"), F.lit(k).alias("shared")))
+        possible = F.min(F.col("n") - F.col("base") + 1) >= k
+        costs.append(F.struct(F.when(possible, met * (1 + F.lit(weight) / k)).otherwise(float("inf")).alias("cost"), F.lit(k).alias("shared")))
     shared = shared.withColumn("base", base)
     choice = shared.groupBy("id").agg(F.array_min(F.array(*costs))["shared"].alias("shared"), F.sum("holders").alias("typical"))
     return cut_lineage(

@@ -55,6 +55,11 @@ def test_document_links_equal_brute_force(spark):
     assert link_documents(documents.limit(0)).count() == 0
 
 
+def test_short_texts_link_with_one_more_word(spark):
+    documents = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g h i")], "doc_id bigint, text string")
+    assert {row.component_id for row in link_documents(documents).collect()} == {1}
+
+
 def test_repeated_passages_are_cut_once(spark):
     passages = list(_copies(2, groups=3))
     rows = [(i, f"intro {i}\n{p}\nend {i}") for i, p in enumerate(passages)] + [(90, None), (91, ""), (None, passages[0])]
