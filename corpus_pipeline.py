@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import travelling
+from reviewlens.llm.components import cut_lineage, travelling
 from reviewlens.llm.decontamination import remove_benchmark_passages
 from reviewlens.llm.mixing import mix_to_targets
 from reviewlens.llm.passages import remove_passages, repeated_passages
@@ -29,13 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one row of each repeated id."""
-    links = link_documents(docs)
-    others = links.where("component_id <> doc_id").select("doc_id").distinct()
-    left = docs.join(travelling(others), "doc_id", "left_anti")
-    repeated = travelling(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    single = left.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+    """Keep the first document of each group of near copies, and one row of each repeated document.
+
+    Rows that share an id but not their text are different documents.
+    """
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    links = link_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id is not null")
+    groups = cut_lineage(links.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key"))
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = groups.join(travelling(firsts), "component_id").where("_key <> first._key").select("_key")
+    left = keyed.join(travelling(others), "_key", "left_anti")
+    repeated = travelling(keyed.where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"))
+    single = left.join(repeated, "_key", "left_anti").select(*docs.columns)
+    return single.union(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,11 +109,11 @@ def describe_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove, because an equal or similar one comes earlier.
 
-    Returns doc_id, place, n_words, kept_doc_id and kept_place: the passage, and the
-    first of its group by document id and line. Passages are lines of at least
+    Returns doc_id, version (a hash of the text), place, n_words, kept_doc_id and
+    kept_place: the passage, and the first of its group by document id and line. Passages are lines of at least
     `min_words` words; they are similar if at least 0.8 of their five-word shingles
     are common. Null or empty texts and rows without doc_id have no passages. Rows
-    that repeat a doc_id count as one document.
+    that repeat a doc_id and its text count as one document.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     passages = cut_lineage(describe_passages(documents, min_words))
@@ -142,12 +142,12 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         return similar_texts(promising, texts, WIDTH, SIMILARITY)
 
     components = linked_through_buckets(buckets, classes, SIMILARITY, verify)
-    grouped = passages.drop("version", "n", "sketch", "bands").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    grouped = passages.drop("n", "sketch", "bands").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place", "version")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return (
         grouped.join(kept, "component")
-        .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("place") != F.col("kept.place")))
-        .select("doc_id", "place", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place"))
+        .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("place") != F.col("kept.place")) | (F.col("version") != F.col("kept.version")))
+        .select("doc_id", "version", "place", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place"))
         .distinct()
     )
 
@@ -158,7 +158,7 @@ def remove_passages(documents: DataFrame, repeated: DataFrame, blank: bool = Fal
     An n_chars column is counted anew for texts that change. With `blank`, spaces
     take the place of the passages, so that the other text keeps its position.
     """
-    places = repeated.groupBy("doc_id").agg(F.collect_set("place").alias("_places"))
+    places = repeated.groupBy(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version")).agg(F.collect_set("place").alias("_places"))
     is_repeated = lambda k: F.array_contains(F.col("_places"), k.cast("long"))
     lines = F.split("text", "\n")
     if blank:
@@ -166,7 +166,8 @@ def remove_passages(documents: DataFrame, repeated: DataFrame, blank: bool = Fal
     else:
         lines = F.filter(lines, lambda line, k: ~is_repeated(k))
     left = F.array_join(lines, "\n")
-    joined = documents.join(travelling(places), "doc_id", "left").withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(left))
+    same_text = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
+    joined = documents.join(travelling(places), same_text, "left").withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in documents.columns:
         counted = F.length("text").cast(documents.schema["n_chars"].dataType)
         joined = joined.withColumn("n_chars", F.when(F.col("_places").isNull(), F.col("n_chars")).otherwise(counted))

@@ -62,8 +62,8 @@ def repeated_passage_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     lines = cut_lineage(repeated_passages(documents))
-    runs = repeated_runs(remove_passages(documents, lines, blank=True)).drop("version")
-    return lines.unionByName(runs, allowMissingColumns=True)
+    runs = repeated_runs(remove_passages(documents, lines, blank=True))
+    return lines.drop("version").unionByName(runs.drop("version"), allowMissingColumns=True)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

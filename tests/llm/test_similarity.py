@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewlens.llm import language_model, vector_links
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.language_model import score_texts
@@ -74,6 +75,17 @@ def test_repeated_passages_are_cut_once(spark):
     assert left[0] == rows[0][1] and left[1] == "intro 1\nend 1" and left[90] is None and left[None] == passages[0]
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    copied, other = list(_copies(7, groups=2))[::6]
+    rows = [(1, copied), (2, copied + " end"), (2, other), (2, other), (3, None), (None, copied)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_copies(spark, documents, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, copied), (2, other), (3, None), (None, copied)], key=str)
+    lines = spark.createDataFrame([(1, copied), (2, copied + "\nend"), (2, "first\n" + other)], documents.schema)
+    cut = remove_passages(lines, repeated_passages(lines)).collect()
+    assert sorted(map(tuple, cut)) == sorted([(1, copied), (2, "end"), (2, "first\n" + other)])
+
+
 def test_runs_repeat_inside_running_text(spark):
     words = lambda name, n: [f"{name}{k}é" for k in range(n)]
     shared, period = words("s", 54), words("p", 15) * 6
