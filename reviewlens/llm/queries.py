@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import cut_lineage
+from reviewlens.llm.collocations import find_collocations
+from reviewlens.llm.components import cut_lineage, travelling
 from reviewlens.llm.decontamination import find_passages
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.main_text import extract_main_text, fit_weights
 from reviewlens.llm.mixing import mix_to_targets
+from reviewlens.llm.nearest_vectors import nearest_vectors
 from reviewlens.llm.passages import remove_passages, repeated_passages
 from reviewlens.llm.shingle_join import link_documents
 from reviewlens.llm.toxicity import fit_lexicon, score_toxicity
+from reviewlens.llm.vector_codes import encode_vectors, fit_codebooks, integer_vectors
 from reviewlens.llm.vector_links import link_vectors
 from reviewlens.llm.word_runs import repeated_runs
 
@@ -81,6 +85,27 @@ def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), similarity=0.9)
 
 
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, with what they lose per vector and per label."""
+    vectors = integer_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), parts=16)
+    codebooks = fit_codebooks(vectors, parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = cut_lineage(encode_vectors(vectors, codebooks))
+    of_label = travelling(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    joined = coded.join(of_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 best collocations of each language of the documents."""
+    return find_collocations(spark.read.parquet(f"{sf_dir}/documents.parquet"), least=30, most=2000)
+
+
 def language_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Domain labels: the language of the documents that people have reviewed."""
     reviewed = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id").distinct()
