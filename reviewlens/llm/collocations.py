@@ -31,7 +31,7 @@ TOKENS = re.compile(rb"[.,;:!?\n-\r]|[^ \t.,;:!?\n-\r]+")
 WORD_BITS = 20
 BURST_ENTRIES = 20_000
 TRIE_ENTRIES = 500_000
-BATCH_TOKENS = 500_000
+BATCH_TOKENS = 300_000
 SECTION_BYTES = 1 << 20
 FILTER_BITS = 26
 
@@ -101,8 +101,8 @@ def _pair_slots(lang: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndar
 class PhraseCounter:
     """Counts the phrases of some lengths in a task's texts and hands them out in sorted runs."""
 
-    def __init__(self, lengths: tuple[int, ...], frequent_pairs: np.ndarray | None) -> None:
-        self.lengths, self.frequent_pairs = lengths, frequent_pairs
+    def __init__(self, lengths: tuple[int, ...], ranges: int, frequent_pairs: np.ndarray | None = None) -> None:
+        self.lengths, self.ranges, self.frequent_pairs = lengths, ranges, frequent_pairs
         self.trie, self.langs = Subtree(), {}
         self._forget_words()
 
@@ -137,8 +137,8 @@ class PhraseCounter:
             yield from self._count(np.concatenate(lang_ids), np.concatenate(word_ids))
         yield from self._spill(0)
         langs = pa.array(list(words), pa.string())
-        nothing = pa.array(np.zeros(len(words), np.int32))
-        yield pa.RecordBatch.from_arrays([langs, nothing, pa.array([""] * len(words)), pa.array(list(words.values()), pa.int64())], names=_RUN)
+        totals = pa.array([f",:{n}" for n in words.values()], pa.string())
+        yield pa.RecordBatch.from_arrays([langs, pa.array(np.zeros(len(words), np.int64)), totals], names=_RUN)
 
     def _count(self, langs: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         inside = ids > 0
@@ -178,32 +178,58 @@ class PhraseCounter:
             yield self._batch(*(np.concatenate(some) for some in zip(*runs, strict=True)))
 
     def _batch(self, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Runs as text: the language, the range of prefixes, the phrase and its count."""
+        """Write sorted runs as text, one row for the part of a run that belongs to one range of prefixes.
+
+        A line has a first word and what follows it in each of its phrases, with the count where
+        that isn't one: `new,york,york city:2`. No word holds the marks in between.
+        """
         firsts, rests = phrases.T
-        words, langs = pa.array(list(self.ids), pa.binary()), pa.array(list(self.langs), pa.string())
         mask = (1 << WORD_BITS) - 1
         ids = [firsts & mask, *((rests >> (WORD_BITS * k)) & mask for k in range(3))]
-        phrase = words.take(pa.array(ids[0]))
         hashes = self._word_hashes()
         prefix, last = np.zeros(len(firsts), np.uint64), hashes[ids[0]]
         for more in ids[1:]:
-            there = more > 0
-            if not there.any():
-                break
-            longer = pc.binary_join_element_wise(phrase, words.take(pa.array(more)), b" ")
-            phrase = pc.if_else(pa.array(there), longer, phrase)
-            prefix = np.where(there, mix(prefix + last), prefix)
-            last = np.where(there, hashes[more], last)
-        # A prefix that very many words follow is dealt into 256 ranges of its last word.
-        ranges = mix(prefix + np.where(rests > 0, last >> np.uint64(56), last)).astype(np.uint32).view(np.int32)
-        return pa.RecordBatch.from_arrays([langs.take(pa.array(firsts >> WORD_BITS)), pa.array(ranges), phrase.cast(pa.string()), pa.array(counts)], names=_RUN)
-
-
-_RUN = ["lang", "prefixes", "phrase", "n"]
+            prefix, last = np.where(more > 0, mix(prefix + last), prefix), np.where(more > 0, hashes[more], last)
+        # A prefix that very many words follow is dealt out by ranges of its last word.
+        last = np.where(rests > 0, last % np.uint64(self.ranges // 16 + 1), last)
+        prefixes = (mix(prefix + last) % np.uint64(self.ranges)).astype(np.int64)
+        order = np.lexsort((rests, firsts, prefixes, firsts >> WORD_BITS))
+        firsts, prefixes, counts = firsts[order], prefixes[order], counts[order]
+        new_row = np.append(True, (prefixes[1:] != prefixes[:-1]) | (firsts[1:] >> WORD_BITS != firsts[:-1] >> WORD_BITS))[: len(order)]
+        new_line = np.append(True, firsts[1:] != firsts[:-1])[: len(order)] | new_row
+        words = pa.array([b"", *(word for word in islice(self.ids, 1, None))], pa.binary())
+        marks = pa.array([b"", b"\n", b" ", b","], pa.binary())
+        pieces = [marks.take(pa.array((new_line & ~new_row).astype(np.int8))), words.take(pa.array(np.where(new_line, ids[0][order], 0)))]
+        for k, more in enumerate(ids[1:]):
+            pieces += [marks.take(pa.array(np.full(len(order), 3) if k == 0 else np.where(more[order] > 0, 2, 0))), words.take(pa.array(more[order]))]
+        several = pc.binary_join_element_wise(b":", pa.array(counts).cast(pa.string()).cast(pa.binary()), b"")
+        pieces.append(pc.if_else(pa.array(counts > 1), several, b""))
+        entries = pc.binary_join_element_wise(*pieces, b"").cast(pa.large_binary())
+        _, offsets, data = entries.buffers()
+        starts = np.flatnonzero(new_row)
+        ends = np.frombuffer(offsets, np.int64)[np.append(starts, len(order))].astype(np.int32)
+        runs = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), data)
+        langs = pa.array(list(self.langs), pa.string()).take(pa.array(firsts[starts] >> WORD_BITS))
+        return pa.RecordBatch.from_arrays([langs, pa.array(prefixes[starts]), runs], names=_RUN)
+
+
+_RUN = ["lang", "prefixes", "run"]
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """The total count of each phrase in all runs, added up where a range of prefixes comes together."""
+    lines = runs.repartition("lang", "prefixes").select("lang", "prefixes", F.explode(F.split("run", "\n")).alias("line"))
+    parts = lines.select("lang", "prefixes", F.split("line", ",").alias("parts"))
+    entries = parts.select("lang", "prefixes", F.col("parts")[0].alias("first"), F.explode(F.slice("parts", 2, F.size("parts") - 1)).alias("entry"))
+    rest = F.substring_index("entry", ":", 1)
+    n = F.when(F.contains("entry", F.lit(":")), F.substring_index("entry", ":", -1).cast("bigint")).otherwise(1)
+    phrase = F.when(rest == "", F.col("first")).otherwise(F.concat("first", F.lit(" "), rest))
+    return entries.groupBy("lang", "prefixes", phrase.alias("phrase")).agg(F.sum(n).alias("n")).drop("prefixes")
 
 
 def _frequent(documents: DataFrame, lengths: tuple[int, ...], least: int, frequent_pairs: np.ndarray | None = None) -> DataFrame:
     """Phrases of some lengths that occur at least `least` times, and all words of a language under an empty phrase."""
+    ranges = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def texts() -> Iterator[tuple[str, bytes]]:
@@ -213,10 +239,9 @@ def _frequent(documents: DataFrame, lengths: tuple[int, ...], least: int, freque
                 for lang, start, end in zip(piece.column(1).to_pylist(), offsets[:-1], offsets[1:], strict=True):
                     yield lang, data[start:end]
 
-        yield from PhraseCounter(lengths, frequent_pairs).runs(texts())
+        yield from PhraseCounter(lengths, ranges, frequent_pairs).runs(texts())
 
-    runs = documents.mapInArrow(counted, "lang string, prefixes int, phrase string, n bigint").repartition("lang", "prefixes")
-    return runs.groupBy("lang", "prefixes", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")).drop("prefixes")
+    return _merged(documents.mapInArrow(counted, "lang string, prefixes bigint, run string")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _pair_table(phrases: DataFrame) -> np.ndarray:

@@ -27,19 +27,20 @@ def test_collocations_of_odd_documents(odd_documents):
 
 
 def test_bursts_spills_and_forgotten_words_change_nothing(odd_documents, monkeypatch):
-    whole = {tuple(row) for row in collocations.find_collocations(odd_documents).collect()}
-    runs = []
+    spark = odd_documents.sparkSession
+    texts = [(row["lang"] or "und", (row["text"] or "").encode().lower()) for row in odd_documents.collect()]
+
+    def counts():
+        runs = [row for batch in collocations.PhraseCounter((1, 2, 3, 4), 30).runs(iter(texts)) for row in batch.to_pylist()]
+        merged = collocations._merged(spark.createDataFrame(runs, "lang string, prefixes bigint, run string"))
+        return len(runs), {tuple(row) for row in merged.collect()}
+
+    few, whole = counts()
     for name, value in {"BURST_ENTRIES": 3, "TRIE_ENTRIES": 8, "BATCH_TOKENS": 50, "SECTION_BYTES": 100}.items():
         monkeypatch.setattr(collocations, name, value)
-    texts = [(row["lang"] or "und", (row["text"] or "").lower().encode()) for row in odd_documents.collect()]
-    for batch in collocations.PhraseCounter((1, 2, 3, 4), None).runs(iter(texts)):
-        runs += batch.to_pylist()
-    counts = {}
-    for row in runs:
-        key = row["lang"], row["phrase"]
-        counts[key] = counts.get(key, 0) + row["n"]
-    assert len(runs) > len(counts)
-    assert all(counts[lang, phrase] == a and counts[lang, ""] == n for lang, _, phrase, a, _, _, n, _ in whole)
+    many, again = counts()
+    assert many > few and again == whole
+    assert ("en", "new york city", 80) in whole and ("und", "a a", 160) in whole
 
 
 def test_no_documents(spark):
