@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.components import can_be_similar, cut_lineage, linked_through_buckets, similar_texts, travelling
 from reviewlens.llm.word_arrays import parity_sketch, shingle_sets, text_slices, words_of
 
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 500_000
 LONGER_BY = 4
 
 
