@@ -216,15 +216,31 @@ class PhraseCounter:
 _RUN = ["lang", "prefixes", "run"]
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """The total count of each phrase in all runs, added up where a range of prefixes comes together."""
-    lines = runs.repartition("lang", "prefixes").select("lang", "prefixes", F.explode(F.split("run", "\n")).alias("line"))
-    parts = lines.select("lang", "prefixes", F.split("line", ",").alias("parts"))
-    entries = parts.select("lang", "prefixes", F.col("parts")[0].alias("first"), F.explode(F.slice("parts", 2, F.size("parts") - 1)).alias("entry"))
-    rest = F.substring_index("entry", ":", 1)
-    n = F.when(F.contains("entry", F.lit(":")), F.substring_index("entry", ":", -1).cast("bigint")).otherwise(1)
-    phrase = F.when(rest == "", F.col("first")).otherwise(F.concat("first", F.lit(" "), rest))
-    return entries.groupBy("lang", "prefixes", phrase.alias("phrase")).agg(F.sum(n).alias("n")).drop("prefixes")
+def _first_and_rest(lists: pa.ListArray) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Of lists of strings: the first one of each, all others, and which list each other belongs to."""
+    offsets, strings = np.asarray(lists.offsets), lists.values
+    owner = np.repeat(np.arange(len(lists)), np.diff(offsets))
+    first = np.zeros(len(owner), np.bool_)
+    first[offsets[:-1]] = True
+    return strings.take(pa.array(offsets[:-1])), strings.filter(pa.array(~first)), owner[~first]
+
+
+def _merge(least: int):
+    def merged(runs: pa.Table) -> pa.Table:
+        """The phrases of one range of prefixes that occur at least `least` times in all its runs."""
+        lines = pc.split_pattern(runs["run"].combine_chunks(), "\n").flatten()
+        words, entries, line = _first_and_rest(pc.split_pattern(lines, ","))
+        rests, several, entry = _first_and_rest(pc.split_pattern(entries, ":"))
+        n = np.ones(len(rests), np.int64)
+        n[entry] = np.asarray(several.cast(pa.int64()))
+        first = words.take(pa.array(line))
+        phrase = pc.if_else(pc.equal(rests, ""), first, pc.binary_join_element_wise(first, rests, " "))
+        totals = pa.table({"phrase": phrase, "n": n}).group_by("phrase").aggregate([("n", "sum")])
+        totals = totals.filter(pc.or_(pc.greater_equal(totals["n_sum"], least), pc.equal(totals["phrase"], "")))
+        lang = pa.repeat(runs["lang"][0], totals.num_rows)
+        return pa.table({"lang": lang, "phrase": totals["phrase"], "n": totals["n_sum"]})
+
+    return merged
 
 
 def _frequent(documents: DataFrame, lengths: tuple[int, ...], least: int, frequent_pairs: np.ndarray | None = None) -> DataFrame:
@@ -241,7 +257,8 @@ def _frequent(documents: DataFrame, lengths: tuple[int, ...], least: int, freque
 
         yield from PhraseCounter(lengths, ranges, frequent_pairs).runs(texts())
 
-    return _merged(documents.mapInArrow(counted, "lang string, prefixes bigint, run string")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    runs = documents.mapInArrow(counted, "lang string, prefixes bigint, run string")
+    return runs.groupBy("lang", "prefixes").applyInArrow(_merge(least), "lang string, phrase string, n bigint")
 
 
 def _pair_table(phrases: DataFrame) -> np.ndarray:

@@ -1,4 +1,6 @@
 import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from reviewlens.llm import collocations, queries
@@ -27,13 +29,15 @@ def test_collocations_of_odd_documents(odd_documents):
 
 
 def test_bursts_spills_and_forgotten_words_change_nothing(odd_documents, monkeypatch):
-    spark = odd_documents.sparkSession
     texts = [(row["lang"] or "und", (row["text"] or "").encode().lower()) for row in odd_documents.collect()]
 
     def counts():
-        runs = [row for batch in collocations.PhraseCounter((1, 2, 3, 4), 30).runs(iter(texts)) for row in batch.to_pylist()]
-        merged = collocations._merged(spark.createDataFrame(runs, "lang string, prefixes bigint, run string"))
-        return len(runs), {tuple(row) for row in merged.collect()}
+        runs = pa.Table.from_batches(collocations.PhraseCounter((1, 2, 3, 4), 30).runs(iter(texts)))
+        found = set()
+        for lang, prefixes in set(zip(runs["lang"].to_pylist(), runs["prefixes"].to_pylist(), strict=True)):
+            group = runs.filter((pc.field("lang") == lang) & (pc.field("prefixes") == prefixes))
+            found |= {(row["lang"], row["phrase"], row["n"]) for row in collocations._merge(1)(group).to_pylist()}
+        return runs.num_rows, found
 
     few, whole = counts()
     for name, value in {"BURST_ENTRIES": 3, "TRIE_ENTRIES": 8, "BATCH_TOKENS": 50, "SECTION_BYTES": 100}.items():
