@@ -1,7 +1,7 @@
 """Feature operators: label indexing, hashed counts, IDF, TF-IDF, word vectors.
 
-Vectors are MLlib vectors produced by JVM stages (``HashingTF``, ``IDF``,
-``Word2Vec``); min-max scaling uses MLlib's ``Summarizer`` for the bounds and
+Vectors are MLlib vectors produced by JVM stages (``HashingTF``, ``IDF``)
+or averaged from word vectors (``word_vectors``); min-max scaling uses MLlib's ``Summarizer`` for the bounds and
 an exact per-element expression; long-form report views are derived from them
 row-locally.  Corpus statistics (document frequencies, class totals) are
 aggregates whose size is bounded by the feature width, not by the data.
@@ -9,7 +9,7 @@ aggregates whose size is bounded by the feature width, not by the data.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, Word2Vec
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,13 @@ from pyspark.sql.window import Window
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
 from reviewlens.operators.profiling import NEGATIVE, POSITIVE, kept_flag
+from reviewlens.operators.word_vectors import mean_vectors, train_word_vectors
 from reviewlens.sources.feed import unique_reviews
 
 VECTOR_SIZE = 250
 MIN_COUNT = 5
 WINDOW_SIZE = 5
 W2V_SEED = 11
-W2V_MAX_ITER = 1
 
 
 # ----------------------------------------------------------------- labels
@@ -185,32 +185,21 @@ def naive_bayes_weights(feed: DataFrame, smoothing: float = 0.2,
 
 # ------------------------------------------------------------ word vectors
 
-def word2vec(input_col: str = "filtered", output_col: str = "embedding", vector_size: int = VECTOR_SIZE,
-             min_count: int = MIN_COUNT, seed: int = W2V_SEED, num_partitions: int = 1,
-             max_iter: int = W2V_MAX_ITER) -> Word2Vec:
-    """Skip-gram word vectors; the vocabulary is every word seen ``min_count`` times.
-
-    ``num_partitions`` trains on that many partitions in parallel; the model
-    (vocabulary x width floats) is held by the driver and broadcast to score.
-    """
-    return Word2Vec(vectorSize=vector_size, minCount=min_count, windowSize=WINDOW_SIZE, maxIter=max_iter,
-                    seed=seed, numPartitions=num_partitions, inputCol=input_col, outputCol=output_col)
-
-
-def fit_word_vectors(feed: DataFrame, num_partitions: int = 1, vector_size: int = VECTOR_SIZE):
+def fit_word_vectors(feed: DataFrame, parts: int | None = None, vector_size: int = VECTOR_SIZE) -> tuple[DataFrame, DataFrame]:
+    """(word vectors, word lists) of the kept reviews; the vocabulary is every word seen ``MIN_COUNT`` times."""
     corpus = kept_word_lists(feed)
-    return word2vec(num_partitions=num_partitions, vector_size=vector_size).fit(corpus), corpus
+    return train_word_vectors(corpus, width=vector_size, min_count=MIN_COUNT, window=WINDOW_SIZE, seed=W2V_SEED, parts=parts), corpus
 
 
-def word_vectors(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
-    model, _ = fit_word_vectors(feed, num_partitions)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def word_vectors(feed: DataFrame, parts: int | None = None) -> DataFrame:
+    """(word, vector) for the words of the kept reviews."""
+    return fit_word_vectors(feed, parts)[0]
 
 
-def document_embeddings(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
+def document_embeddings(feed: DataFrame, parts: int | None = None) -> DataFrame:
     """Mean word vector per kept review; unknown words count in the divisor."""
-    model, corpus = fit_word_vectors(feed, num_partitions)
-    return model.transform(corpus).select("review_id", vector_to_array("embedding").alias("embedding"))
+    vectors, corpus = fit_word_vectors(feed, parts)
+    return mean_vectors(corpus, vectors).select("review_id", "embedding")
 
 
 def minmax_bounds(df: DataFrame, vector_col: str) -> F.Column:
@@ -240,10 +229,10 @@ def minmax_scaled(df: DataFrame, vector_col: str, bounds: F.Column, out_col: str
     return with_bounds.withColumn(out_col, scaled).drop("__bounds")
 
 
-def scaled_embedding_features(feed: DataFrame, num_partitions: int = 1) -> DataFrame:
+def scaled_embedding_features(feed: DataFrame, parts: int | None = None) -> DataFrame:
     """Word-embedding feature table: review vectors scaled per dimension to [0, 1]."""
-    model, corpus = fit_word_vectors(feed, num_partitions)
-    embedded = model.transform(corpus)
+    vectors, corpus = fit_word_vectors(feed, parts)
+    embedded = mean_vectors(corpus, vectors.checkpoint()).withColumn("embedding", array_to_vector("embedding"))
     labelled = label_indexer().fit(embedded).transform(embedded)
     scaled = minmax_scaled(labelled, "embedding", minmax_bounds(labelled, "embedding"), "features")
     return scaled.select("review_id", "sentiment", "label", "features")

@@ -7,8 +7,8 @@
 Records are profiled (row count, null profile, class counts) in one
 aggregate, rows with a null review or sentiment are dropped, labels are
 indexed by falling frequency, and the cleaned token table is persisted once
-for the three feature fits.  IDF, Word2Vec and the scaler are fitted on all
-rows before any train/test split.
+for the three feature fits.  IDF, word vectors and the scaler are fitted on all
+rows before any train/test split, and saved beside the models.
 """
 
 from __future__ import annotations
@@ -16,37 +16,22 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import IDF, SQLTransformer, StopWordsRemover
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import SQLTransformer, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
-from reviewlens.functions.hashing import NUM_FEATURES, hashing_tf
-from reviewlens.operators.features import (VECTOR_SIZE, label_indexer, minmax_bounds, minmax_scaled,
-                                           project_features, word2vec)
-from reviewlens.sources.storage import table_uri, write_partitioned
+from reviewlens.functions.hashing import NUM_FEATURES
+from reviewlens.operators.features import VECTOR_SIZE, label_indexer, project_features
+from reviewlens.plans.text_preparation import FEATURE_SETS, HTF, TFIDF, W2V, add_features, fit_preparation
+from reviewlens.session import new_run_dir
+from reviewlens.sources.storage import join_uri, table_uri, write_partitioned
+from reviewlens.sources.uploads import upload_profile
 
 log = logging.getLogger(__name__)
 
-HTF = "HTFfeaturizedData"
-TFIDF = "TFIDFfeaturizedData"
-W2V = "W2VfeaturizedData"
-FEATURE_SETS = (HTF, TFIDF, W2V)
-
-
-def profile_records(records: DataFrame, columns: tuple[str, ...] = ("review", "sentiment")) -> dict:
-    """Row count, nulls per column and positive/negative counts in one pass."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns]
-    aggs += [F.count_if(F.col("sentiment") == v).alias(v) for v in ("positive", "negative")]
-    row = records.agg(*aggs).first().asDict()
-    n = row["rows"]
-    nulls = [(c, row[f"null_{c}"], (100.0 * row[f"null_{c}"] / n) if n else None)
-             for c in columns if row[f"null_{c}"] > 0]
-    log.info("records: %d; null profile: %s; positive: %d; negative: %d",
-             n, nulls, row["positive"], row["negative"])
-    return {"rows": n, "nulls": nulls, "positive": row["positive"], "negative": row["negative"]}
+PREPARATION_DIR = "output/preparation"
 
 
 def token_stage() -> SQLTransformer:
@@ -66,29 +51,25 @@ def token_table(records: DataFrame) -> DataFrame:
     return StopWordsRemover(inputCol="words", outputCol="filtered").transform(words)
 
 
-def build_feature_tables(tokens: DataFrame, num_features: int = NUM_FEATURES,
-                         vector_size: int = VECTOR_SIZE, w2v_partitions: int = 1) -> dict[str, DataFrame]:
+def build_feature_tables(tokens: DataFrame, num_features: int = NUM_FEATURES, vector_size: int = VECTOR_SIZE,
+                         preparation: str | None = None) -> dict[str, DataFrame]:
+    """The three feature tables; what they learn from the texts is saved in the folder ``preparation``."""
+    folder = preparation or new_run_dir(tokens.sparkSession, "preparation")
+    fit_preparation(tokens, folder, num_features, vector_size)
     base = ["review", "sentiment", "label", "words", "filtered"]
-    htf = hashing_tf("filtered", "features", num_features).transform(tokens).select(*base, "features")
-    raw = hashing_tf("filtered", "rawfeatures", num_features).transform(tokens)
-    tfidf = IDF(inputCol="rawfeatures", outputCol="features").fit(raw).transform(raw).select(
-        *base, "rawfeatures", "features")
-    w2v_model = word2vec(output_col="embedding", vector_size=vector_size,
-                         num_partitions=w2v_partitions).fit(tokens)
-    embedded = w2v_model.transform(tokens)
-    scaled = minmax_scaled(embedded, "embedding", minmax_bounds(embedded, "embedding"), "__scaled").withColumn(
-        "features", array_to_vector("__scaled"))
-    w2v = project_features(scaled, ["sentiment", "review", "label"], "features")
-    return {HTF: htf, TFIDF: tfidf, W2V: w2v}
+    columns = {HTF: [*base, "features"], TFIDF: [*base, "rawfeatures", "features"]}
+    tables = {name: add_features(tokens, name, folder, num_features) for name in FEATURE_SETS}
+    return {name: table.select(*columns[name]) if name in columns else project_features(
+        table, ["sentiment", "review", "label"], "features") for name, table in tables.items()}
 
 
 def prepare_feature_tables(spark: SparkSession, records: DataFrame, output_root: str,
                            num_features: int = NUM_FEATURES) -> dict[str, str]:
     """Profile, clean and featurise ``records``; write the three tables; return their URIs."""
-    profile_records(records)
+    log.info("records: %s", upload_profile(records).first().asDict())
     tokens = token_table(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = build_feature_tables(tokens, num_features)
+        tables = build_feature_tables(tokens, num_features, preparation=join_uri(output_root, PREPARATION_DIR))
         uris = {}
         for name, df in tables.items():
             uri = table_uri(output_root, name)

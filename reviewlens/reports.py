@@ -17,7 +17,7 @@ from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES
 from reviewlens.operators import catalog, evaluation, features, profiling, sketches, text_reports
 from reviewlens.operators.training import TUNED_CLASSIFIERS, best_model, cv_rows, longest_first, split_column
-from reviewlens.plans import feed_models
+from reviewlens.plans import feed_models, retraining
 from reviewlens.plans.model_runs import MAX_CONCURRENT_RUNS
 from reviewlens.sources.feed import (EMBEDDINGS_TABLE, read_feed, read_feed_raw, read_films, read_table,
                                     unique_reviews)
@@ -429,3 +429,7 @@ def project_features(spark: SparkSession, root: str) -> DataFrame:
     table = features.scaled_embedding_features(read_feed(spark, root))
     clean = unique_reviews(read_feed(spark, root), T.clean_text(F.col("review")).alias("review"))
     return features.project_features(table.join(clean, "review_id"), ["sentiment", "review", "label"], "features")
+
+
+def retrain_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return retraining.retrain_monthly(read_feed(spark, root))

@@ -40,3 +40,24 @@ def read_partition(spark: SparkSession, uri: str, value: float, partition_col: s
 
 def save_model(model, uri: str) -> None:
     model.write().overwrite().save(uri)
+
+
+def version_path(root: str, n: int) -> str:
+    return join_uri(root, f"version={n:09d}")
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """The versions below ``root`` whose write has finished (Spark's ``_SUCCESS`` marker), in order."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "version=*/_SUCCESS")) or []
+    return sorted(int(status.getPath().getParent().getName().split("=", 1)[1]) for status in found)
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest finished version of a table that is published whole, again and again."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no finished version below {root}")
+    return spark.read.parquet(version_path(root, versions[-1]))

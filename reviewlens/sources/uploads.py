@@ -70,6 +70,24 @@ def with_record_numbers(raw: DataFrame) -> DataFrame:
     return positioned.withColumn("record_no", F.row_number().over(order).cast("int")).drop("__pos")
 
 
+def upload_profile(records: DataFrame) -> DataFrame:
+    """One row on all records (review, sentiment): nulls per column, complete records and exact positive and negative ones.
+
+    Retried uploads count again; percentages are null where there are no records.
+    """
+    complete = F.col("review").isNotNull() & F.col("sentiment").isNotNull()
+    nulls = {column: F.count_if(F.col(column).isNull()) for column in ("review", "sentiment")}
+    n = F.count(F.lit(1))
+    percent = {column: F.lit(100.0) * count / F.nullif(n, F.lit(0)) for column, count in nulls.items()}
+    return records.agg(
+        n.alias("n_records"),
+        nulls["review"].alias("null_reviews"), percent["review"].alias("null_review_percent"),
+        nulls["sentiment"].alias("null_sentiments"), percent["sentiment"].alias("null_sentiment_percent"),
+        F.count_if(complete).alias("complete_records"),
+        F.count_if(complete & (F.col("sentiment") == "positive")).alias("positive_records"),
+        F.count_if(complete & (F.col("sentiment") == "negative")).alias("negative_records"))
+
+
 def upload_quality(records: DataFrame, uploads: DataFrame, key: str = "upload_id") -> DataFrame:
     """Per upload: record and null counts, non-standard labels, and retried copies.
 

@@ -6,8 +6,8 @@ writes to a sink that survives restarts:
 * appends go to a Parquet file sink, whose commit log makes output
   exactly-once across restarts;
 * running totals (class counts, null profile) are complete-mode aggregates
-  written by ``foreachBatch``, which overwrites the whole small result table
-  each micro-batch, so replaying a batch after a failure is harmless;
+  published by ``foreachBatch`` as a new version of the small result table;
+  readers take the latest finished version, so they never meet a gap;
 * windowed counts (update mode) and upload records write each micro-batch
   to its own ``batch_id=<n>`` folder, which a replay overwrites.
 
@@ -28,6 +28,7 @@ from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, explode_vector, hashing_tf
 from reviewlens.operators.profiling import kept_flag
 from reviewlens.sources.feed import FEED_COLUMNS
+from reviewlens.sources.storage import committed_versions, version_path
 from reviewlens.sources.uploads import CSV_OPTIONS, UPLOAD_SCHEMA, with_record_numbers, without_line_ends
 
 FEED_SCHEMA = ("review_id bigint, film_id bigint, source string, posted_at timestamp, "
@@ -63,11 +64,16 @@ def _append(df: DataFrame, table: str, checkpoint: str, available_now: bool, int
     return _trigger(writer, available_now, interval).start(table)
 
 
-def _overwrite_each_batch(df: DataFrame, table: str, checkpoint: str, available_now: bool,
-                          interval: str | None, shape=None) -> StreamingQuery:
+def _publish_each_batch(df: DataFrame, table: str, checkpoint: str, available_now: bool,
+                        interval: str | None, shape=None) -> StreamingQuery:
+    """Write the totals after each micro-batch as a version of their own (see ``read_latest_version``).
+
+    A batch replayed after a failure gives the same totals, so a version that is finished stays as it is.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(table)
+        if batch_id not in committed_versions(batch.sparkSession, table):
+            out = shape(batch) if shape else batch
+            out.write.mode("overwrite").parquet(version_path(table, batch_id))
 
     writer = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -91,7 +97,7 @@ def class_counts(stream: DataFrame, table: str, checkpoint: str, available_now:
     """Running review counts per exact sentiment value (null included)."""
     counts = unique_feed(stream.select("review_id", "sentiment")).groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("count"))
-    return _overwrite_each_batch(counts, table, checkpoint, available_now, interval)
+    return _publish_each_batch(counts, table, checkpoint, available_now, interval)
 
 
 def null_profile(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -110,7 +116,7 @@ def null_profile(stream: DataFrame, table: str, checkpoint: str, available_now:
                         "Null_Values_Count",
                         (F.col("Null_Values_Count") * F.lit(100.0) / F.col("__reviews")).alias("Null_Value_Percent")))
 
-    return _overwrite_each_batch(totals, table, checkpoint, available_now, interval, shape)
+    return _publish_each_batch(totals, table, checkpoint, available_now, interval, shape)
 
 
 def hashed_features(stream: DataFrame, table: str, checkpoint: str, num_features: int = NUM_FEATURES,

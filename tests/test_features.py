@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, MinMaxScaler
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import hashing_tf
 from reviewlens.operators import features as FT
+from reviewlens.operators.word_vectors import mean_vectors, train_word_vectors
 from tests.feeds import SCHEMA, T0
 
 # Made-up reviews: a vocabulary with known counts (great x5, plot x5, dull x4).
@@ -88,10 +90,23 @@ def test_minmax_scale_drops_nulls_and_fails_on_mixed_lengths(spark):
 
 def test_word_vectors_vocabulary_is_exact(spark):
     feed = _feed(spark)
-    model, corpus = FT.fit_word_vectors(feed, vector_size=8)
-    assert sorted(r.word for r in model.getVectors().collect()) == ["great", "plot"]
-    emb = {r.review_id: r.e for r in model.transform(corpus).select(
-        "review_id", vector_to_array("embedding").alias("e")).collect()}
+    vectors, corpus = FT.fit_word_vectors(feed, vector_size=8)
+    vec = {r.word: r.vector for r in vectors.collect()}
+    assert sorted(vec) == ["great", "plot"]
+    emb = {r.review_id: r.embedding for r in mean_vectors(corpus, vectors, width=8).collect()}
     assert emb[6] == [0.0] * 8
-    vec = {r.word: list(r.vector) for r in model.getVectors().collect()}
     assert emb[5] == pytest.approx([x / 2 for x in vec["plot"]])
+
+
+def test_word_vectors_are_equal_in_reruns_and_tell_topics_apart(spark):
+    topics = [["ship", "sea", "sail", "storm"], ["bread", "oven", "flour", "yeast"]]
+    texts = [([topics[k % 2][(k // 2 * j + j) % 4] for j in range(1, 12)],) for k in range(400)] + [(["sea", "ship"],)] * 50 + [([],), (None,)]
+    corpus = spark.createDataFrame(texts, "filtered array<string>")
+    runs = [sorted(map(tuple, train_word_vectors(df, width=16, parts=4).collect()))
+            for df in (corpus, corpus.repartition(7), corpus.orderBy(F.rand(3)))]
+    assert runs[0] == runs[1] == runs[2]
+    middle = np.mean([v for _, v in runs[0]], axis=0)
+    unit = {word: (v - middle) / np.linalg.norm(v - middle) for word, v in runs[0]}
+    within = np.mean([unit[a] @ unit[b] for t in topics for a in t for b in t if a < b])
+    across = np.mean([unit[a] @ unit[b] for a in topics[0] for b in topics[1]])
+    assert within > across + 0.3
