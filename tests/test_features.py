@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import hashing_tf
 from reviewlens.operators import features as FT
+from reviewlens.operators import word_vectors
 from reviewlens.operators.word_vectors import mean_vectors, train_word_vectors
 from tests.feeds import SCHEMA, T0
 
@@ -98,13 +99,15 @@ def test_word_vectors_vocabulary_is_exact(spark):
     assert emb[5] == pytest.approx([x / 2 for x in vec["plot"]])
 
 
-def test_word_vectors_are_equal_in_reruns_and_tell_topics_apart(spark):
+def test_word_vectors_are_equal_in_reruns_and_tell_topics_apart(spark, monkeypatch):
     topics = [["ship", "sea", "sail", "storm"], ["bread", "oven", "flour", "yeast"]]
     texts = [([topics[k % 2][(k // 2 * j + j) % 4] for j in range(1, 12)],) for k in range(400)] + [(["sea", "ship"],)] * 50 + [([],), (None,)]
     corpus = spark.createDataFrame(texts, "filtered array<string>")
     runs = [sorted(map(tuple, train_word_vectors(df, width=16, parts=4).collect()))
             for df in (corpus, corpus.repartition(7), corpus.orderBy(F.rand(3)))]
     assert runs[0] == runs[1] == runs[2]
+    monkeypatch.setattr(word_vectors, "PARTS_PER_SUM", 2)
+    assert sorted(map(tuple, train_word_vectors(corpus, width=16, parts=4).collect())) == runs[0]
     middle = np.mean([v for _, v in runs[0]], axis=0)
     unit = {word: (v - middle) / np.linalg.norm(v - middle) for word, v in runs[0]}
     within = np.mean([unit[a] @ unit[b] for t in topics for a in t for b in t if a < b])
