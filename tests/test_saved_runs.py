@@ -11,7 +11,8 @@ from reviewlens.sources.uploads import upload_profile
 from tests.feeds import SCHEMA, T0, T1
 from tests.learning import corpus
 
-GRIDS = {"LogisticRegression": {"maxIter": [5]}, "DecisionTreeClassifier": {"maxDepth": [2]}, "LinearSVC": {"maxIter": [5]}}
+GRIDS = {"LogisticRegression": {"maxIter": [5]}, "DecisionTreeClassifier": {"maxDepth": [2]}, "LinearSVC": {"maxIter": [5]},
+         "NaiveBayes": {"smoothing": [0.2]}}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def run(spark, tmp_path_factory):
     with open(folder / "uploads" / "one.csv", "w") as f:
         f.write("review,sentiment\n" + "".join(f"{text} {k % 7 * 'again '},{label}\n" for k, text, label in corpus(120)))
     output = str(folder / "out")
-    os.makedirs(folder / "out" / "output" / "NaiveBayes_HTFfeaturizedData")
+    os.makedirs(folder / "out" / "output" / "OneVsRest_HTFfeaturizedData")
     sentiment_run(spark, str(folder / "uploads"), output, list(GRIDS), GRIDS)
     return output
 
@@ -32,7 +33,8 @@ def _feed(spark, texts):
 
 def test_parameters_of_all_saved_models(spark, run):
     rows = saved_runs.saved_model_parameters(spark, run).collect()
-    assert {(r.feature_set, r.Classifier) for r in rows} == {(r.feature_set, r.Classifier) for r in read_comparison(spark, run).collect()}
+    assert {(r.feature_set, r.Classifier) for r in rows} == {
+        (r.feature_set, r.Classifier) for r in read_comparison(spark, run).collect() if r.Classifier != "NaiveBayes"}
     assert len(rows) == 9 * 250
     for feature_set in saved_runs.FEATURE_SETS:
         tree = [r.value for r in rows if r.Classifier == "DecisionTreeClassifier" and r.feature_set == feature_set]
@@ -58,7 +60,7 @@ def test_models_are_tested_on_unseen_reviews(spark, run):
     known = [(text, label) for _, text, label in corpus(30)]
     fresh = [(f"{text} unheard", label) for text, label in known] + [("unheard", None), (None, "positive")]
     rows = saved_runs.accuracy_on_feed(spark, run, _feed(spark, known[:7] + fresh)).collect()
-    assert len(rows) == 9 and {r.n_test for r in rows} <= {30, 31, 32, 33, 34, 35, 36, 37}
+    assert len(rows) == 12 and {r.n_test for r in rows} <= {30, 31, 32, 33, 34, 35, 36, 37}
     assert all(r.feed_accuracy == 100.0 for r in rows if r.feature_set == "HTFfeaturizedData")
 
 
