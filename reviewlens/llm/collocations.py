@@ -34,6 +34,7 @@ TRIE_ENTRIES = 500_000
 BATCH_TOKENS = 300_000
 SECTION_BYTES = 1 << 20
 FILTER_BITS = 26
+BYTES_PER_RANGE = 8 << 20
 
 
 class Subtree:
@@ -245,7 +246,7 @@ def _merge(least: int):
 
 def _frequent(documents: DataFrame, lengths: tuple[int, ...], least: int, frequent_pairs: np.ndarray | None = None) -> DataFrame:
     """Phrases of some lengths that occur at least `least` times, and all words of a language under an empty phrase."""
-    ranges = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_RANGE
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def texts() -> Iterator[tuple[str, bytes]]:
