@@ -22,6 +22,19 @@ from reviewlens.llm.components import cut_lineage
 from reviewlens.llm.word_arrays import Words, text_slices, words_of
 
 BUCKETS = 1 << 14
+# Added to the overlap of the domains when a step is scaled by it: from careful steps to bold ones.
+DAMPING = [4.0**-power for power in range(-1, 15)]
+
+
+@dataclass
+class Step:
+    """One step of the fit: the change of rates above zero, and of those at zero, per share in each domain."""
+
+    scaled: np.ndarray
+    plain: np.ndarray
+
+    def moved(self, rates: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return np.maximum(rates - np.where(rates > 0, shares @ self.scaled, shares @ self.plain), 0)
 
 
 @dataclass
@@ -31,7 +44,7 @@ class DomainModel:
     domains: list[str]
     weights: np.ndarray
     prior: np.ndarray
-    steps: list[np.ndarray] = field(default_factory=list)
+    steps: list[Step] = field(default_factory=list)
 
     def shares(self, words: Words) -> np.ndarray:
         """Posterior of each domain for each row; long texts are tempered so that mixed ones stay mixed."""
@@ -45,7 +58,7 @@ class DomainModel:
     def rates(self, shares: np.ndarray) -> np.ndarray:
         rates = np.ones(len(shares))
         for step in self.steps:
-            rates = np.maximum(rates - shares @ step, 0)
+            rates = step.moved(rates, shares)
         return rates
 
 
@@ -84,13 +97,15 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, domains: list[str], p
     return DomainModel(domains, (weights - weights.mean(axis=0)).T.astype(np.float32), np.zeros(len(domains)))
 
 
-def fit_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, float], rounds: int = 30, tolerance: float = 1e-4) -> DomainModel:
+def fit_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, float], rounds: int = 80, tolerance: float = 1e-4) -> DomainModel:
     """Fit the rates of all documents to the target weights, keeping the total of tokens.
 
-    Every round sums the expected tokens of each domain over all documents and moves
-    against the error, scaled by the domains' overlap. It ends when no domain is
-    further off than `tolerance` of all tokens, or after `rounds`; targets that no
-    nonnegative rates reach are approached as closely as least squares allow.
+    Every round reads all documents once and tries a step at each of DAMPING. The one
+    that leaves the smallest squared error is taken. Rates above zero move against the
+    gradient scaled by the overlap of their domains, and rates at zero against the plain
+    gradient, which is what lets the projection end in the least-squares optimum. The
+    fit ends when no domain is further off than `tolerance` of all tokens, when steps
+    no longer help, or after `rounds`.
     """
     k = len(model.domains)
     wanted = np.array([targets[domain] for domain in model.domains], float)
@@ -104,39 +119,44 @@ def fit_rates(documents: DataFrame, model: DomainModel, targets: Mapping[str, fl
 
     described_rows = cut_lineage(documents.select("text").mapInArrow(described, "tokens bigint, shares array<double>"))
 
-    def expected(steps: list[np.ndarray]) -> np.ndarray:
-        """Per pair of domains the expected tokens, weighted by both shares; rows sum up to the domain's tokens."""
-        now = DomainModel(model.domains, np.zeros(0), model.prior, steps)
+    def expected(taken: list[Step], trials: list[Step]) -> np.ndarray:
+        """For each trial, the expected tokens of the domains and, in k more rows, the overlap of documents with a rate."""
+        now = DomainModel(model.domains, np.zeros(0), model.prior, taken)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((k, k))
+            total = np.zeros((len(trials), k + 1, k))
             for batch in batches:
                 if batch.num_rows:
                     shares = np.asarray(batch.column(1).flatten()).reshape(-1, k)
-                    total += shares.T @ (shares * (np.asarray(batch.column(0)) * now.rates(shares))[:, None])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(k * k)), pa.array(total.ravel())], names=["cell", "total"])
+                    weighted = shares * np.asarray(batch.column(0))[:, None]
+                    before = now.rates(shares)
+                    for trial, step in zip(total, trials, strict=True):
+                        rates = step.moved(before, shares)
+                        trial[0] += rates @ weighted
+                        trial[1:] += shares.T @ (weighted * (rates > 0)[:, None])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["cell", "total"])
 
         rows = described_rows.mapInArrow(summed, "cell bigint, total double").groupBy("cell").agg(F.sum("total")).collect()
-        return np.array([total for _, total in sorted(rows)] or np.zeros(k * k)).reshape(k, k)
+        return np.array([total for _, total in sorted(rows)] or np.zeros(len(trials) * (k + 1) * k)).reshape(-1, k + 1, k)
 
-    steps: list[np.ndarray] = []
-    overlap = expected(steps)
-    tokens = overlap.sum()
+    steps: list[Step] = []
+    state = expected(steps, [Step(np.zeros(k), np.zeros(k))])[0]
+    tokens = state[0].sum()
     if not tokens:
         return model
-    error, size = overlap.sum(axis=1) / tokens - wanted, 1.0
-    scale = np.linalg.pinv(overlap / tokens + 1e-6 * np.eye(k))
+    state /= tokens
+    steepest = np.linalg.eigvalsh(state[1:]).max()
     for _ in range(rounds):
+        error = state[0] - wanted
         if np.abs(error).max() <= tolerance:
             break
-        trial = [*steps, size * scale @ error]
-        moved = expected(trial)
-        new = moved.sum(axis=1) / tokens - wanted
-        if np.square(new).sum() < np.square(error).sum():
-            steps, error = trial, new
-            scale = np.linalg.pinv(moved / tokens + 1e-6 * np.eye(k))
-        else:
-            size /= 2
+        trials = [Step(np.linalg.solve(state[1:] + damping * np.eye(k), error), error / steepest) for damping in DAMPING]
+        moved = expected(steps, trials) / tokens
+        left = np.square(moved[:, 0] - wanted).sum(axis=1)
+        best = int(left.argmin())
+        if left[best] >= np.square(error).sum() * (1 - 1e-4):
+            break
+        steps, state = [*steps, trials[best]], moved[best]
     return DomainModel(model.domains, model.weights, model.prior, steps)
 
 
