@@ -31,17 +31,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one row of each repeated document.
 
-    Rows that share an id but not their text are different documents.
+    Rows that share an id but not their text are different documents. Null or empty
+    texts are copies of nothing, and rows without doc_id all stay.
     """
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    links = link_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id is not null")
-    groups = cut_lineage(links.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key"))
-    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    others = groups.join(travelling(firsts), "component_id").where("_key <> first._key").select("_key")
-    left = keyed.join(travelling(others), "_key", "left_anti")
-    repeated = travelling(keyed.where("_key is not null").groupBy("_key").count().where("count > 1").select("_key"))
-    single = left.join(repeated, "_key", "left_anti").select(*docs.columns)
-    return single.union(left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns))
+    # Each document travels as one struct, so that its columns can have any name.
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("key"))
+    links = link_documents(keyed.select(F.col("key").alias("doc_id"), "document.text")).where("doc_id is not null")
+    ids = keyed.select("key", "document.doc_id").distinct()
+    groups = cut_lineage(links.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key"))
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = groups.join(travelling(firsts), "component_id").where("key <> first.key").select("key")
+    left = keyed.join(travelling(others), "key", "left_anti")
+    repeated = travelling(keyed.where("key is not null").groupBy("key").count().where("count > 1").select("key"))
+    single = left.join(repeated, "key", "left_anti").select("document")
+    return single.union(left.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("document")).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
