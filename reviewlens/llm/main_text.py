@@ -30,12 +30,18 @@ TOKEN = re.compile(
 # Elements that never hold article text.
 OUTSIDE = frozenset("nav header footer aside form button menu dialog label fieldset".split())
 # Words in class, id or role that mark parts around an article.
-OUTSIDE_MARK = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead"
+OUTSIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead"
     r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|comments?|disqus|replies|respond"
-    r"|related|recommended|share|social|widget|complementary|contentinfo|search|form)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"|related|recommended|share|social|widget|complementary|contentinfo|search|form"
 )
+# Words that may stand beside them in one name, as in "site-footer"; "social-history" marks nothing.
+PLACE_WORD = frozenset(
+    "site page global main primary secondary top bottom left right inner outer box bar list section area block wrap wrapper"
+    " container content panel column item items link links button buttons icons post posts article articles reader user body"
+    " text unit slot policy".split()
+)
+NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.IGNORECASE)
 BLOCKS = frozenset(
@@ -119,17 +125,24 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
     if not attributes:
         return False
     marks = " ".join(next(filter(None, found), "") for found in ATTRIBUTE.findall(attributes))
-    if in_article:
-        marks = re.sub(r"header", "", marks, flags=re.IGNORECASE)
-    return bool((name not in ("html", "body", *ARTICLE_MARK) and OUTSIDE_MARK.search(marks)) or HIDDEN.search(attributes))
+    named = name not in ("html", "body", *ARTICLE_MARK) and any(_names_outside(mark, in_article) for mark in marks.split())
+    return named or HIDDEN.search(attributes) is not None
+
+
+def _names_outside(mark: str, in_article: bool) -> bool:
+    """Whether a whole class name, id or role says that an element stands around an article."""
+    parts = [part.lower() for part in NAME_PART.findall(mark)]
+    telling = {part for part in parts if OUTSIDE_WORD.fullmatch(part)}
+    return bool(telling - {"header"} if in_article else telling) and PLACE_WORD.union(telling).issuperset(parts)
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text of the best region of one page.
 
-    Where a page marks its article, words around it score negative like tags, tags
-    inside it cost little, and what is left out of it costs nothing, so that a list
-    or an advert doesn't cut the article in two.
+    Where a page marks its article, words around it score negative like tags, and tags
+    inside it cost nothing, so that no table or list is cut off. On other pages the tags
+    of a block of text cost less than one word. What is left out of a text costs nothing,
+    so that an advert doesn't cut the article in two.
     """
     blocks: list[list[str]] = [[]]
     bounds: list[tuple[float, int]] = []
@@ -140,15 +153,15 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     marked = re.search(r"<(?:article|main)[\s>]", page, re.IGNORECASE) is not None
     for name, closing, words, rest in _tokens(page):
         if not name:
-            if skipped or marked and not in_article:
-                pending -= 0.5 * word * len(words) * (not in_article)
-            else:
+            if marked and not in_article:
+                pending -= 0.5 * word * len(words)
+            elif not skipped:
                 blocks[-1].append(rest)
                 pending += word * len(words)
             continue
-        if not skipped or name in ARTICLE_MARK:
+        if not in_article and (not skipped or name in ARTICLE_MARK):
             weight = weights.get(name, -1.0)
-            pending += max(weight, -1.0) if in_article else weight
+            pending += max(weight, -word / 4) if name in BLOCKS and not marked else weight
         if name in BLOCKS:
             bounds.append((pending, len(blocks) - 1))
             blocks.append([])

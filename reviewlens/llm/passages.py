@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import can_be_similar, cut_lineage, linked_through_buckets, similar_texts, travelling
+from reviewlens.llm.text_edits import edit_texts
 from reviewlens.llm.word_arrays import Words, mix, parity_sketch, shingle_sets, text_slices, words_of
 
 WIDTH = 5
@@ -158,17 +159,11 @@ def remove_passages(documents: DataFrame, repeated: DataFrame, blank: bool = Fal
     An n_chars column is counted anew for texts that change. With `blank`, spaces
     take the place of the passages, so that the other text keeps its position.
     """
-    places = repeated.groupBy(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version")).agg(F.collect_set("place").alias("_places"))
-    is_repeated = lambda k: F.array_contains(F.col("_places"), k.cast("long"))
-    lines = F.split("text", "\n")
+    places = repeated.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+    is_repeated = lambda k: F.array_contains(F.col("places"), k.cast("long"))
+    lines = F.split("document.text", "\n")
     if blank:
         lines = F.transform(lines, lambda line, k: F.when(is_repeated(k), F.repeat(F.lit(" "), F.length(line))).otherwise(line))
     else:
         lines = F.filter(lines, lambda line, k: ~is_repeated(k))
-    left = F.array_join(lines, "\n")
-    same_text = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = documents.join(travelling(places), same_text, "left").withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(left))
-    if "n_chars" in documents.columns:
-        counted = F.length("text").cast(documents.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_places").isNull(), F.col("n_chars")).otherwise(counted))
-    return joined.select(*documents.columns)
+    return edit_texts(documents, places, F.array_join(lines, "\n"))

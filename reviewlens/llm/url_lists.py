@@ -93,13 +93,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     best = active.groupBy("url", "fetched_at").agg(
         F.max(F.struct(F.length("pattern").alias("size"), "pattern", "action", "valid_from")).alias("best")
     )
-    best = best.select(
-        F.col("url").alias("_url"),
-        F.col("fetched_at").alias("_fetched_at"),
-        F.col("best.action").alias("verdict"),
+    # Each capture travels as one struct, so that its columns can have any name.
+    added = ("verdict", "matched_pattern", "listed_at")
+    kept = captures.drop(*added).select(F.struct("*").alias("capture"))
+    same = (F.col("capture.url") == F.col("url")) & (F.col("capture.fetched_at") == F.col("fetched_at"))
+    return kept.join(best, same, "left").select(
+        "capture.*",
+        F.coalesce("best.action", F.lit("unlisted")).alias("verdict"),
         F.col("best.pattern").alias("matched_pattern"),
         F.col("best.valid_from").alias("listed_at"),
     )
-    kept = captures.drop("verdict", "matched_pattern", "listed_at")
-    same = (kept["url"] == best["_url"]) & (kept["fetched_at"] == best["_fetched_at"])
-    return kept.join(best, same, "left").drop("_url", "_fetched_at").fillna({"verdict": "unlisted"})

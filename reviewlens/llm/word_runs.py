@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.llm.components import cut_lineage, travelling
+from reviewlens.llm.text_edits import edit_texts
 from reviewlens.llm.word_arrays import Words, mix, text_slices, utf8_buffer, words_of
 
 MIN_WORDS = 40
@@ -142,21 +143,14 @@ def remove_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
 
     An n_chars column is counted anew for texts that change.
     """
-    spans = runs.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct(F.col("start_char").cast("int").alias("start"), F.col("end_char").cast("int").alias("end")))).alias("_spans")
-    )
-    between = lambda done, span: F.substring("text", done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+    span = F.struct(F.col("start_char").cast("int").alias("start"), F.col("end_char").cast("int").alias("end"))
+    spans = runs.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    text = F.col("document.text")
+    between = lambda done, span: F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
     left = F.aggregate(
-        "_spans",
+        "spans",
         F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, span: F.struct(F.concat(done["text"], between(done, span)).alias("text"), F.greatest(done["at"], span["end"]).alias("at")),
-        lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))),
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    spans = travelling(spans.select(F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), "_spans"))
-    joined = documents.join(spans, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version")), "left")
-    changed = F.col("_spans").isNotNull()
-    joined = joined.withColumn("text", F.when(changed, left).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        counted = F.length("text").cast(documents.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(changed, counted).otherwise(F.col("n_chars")))
-    return joined.select(*documents.columns)
+    return edit_texts(documents, spans, left)

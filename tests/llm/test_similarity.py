@@ -86,6 +86,21 @@ def test_texts_that_share_an_id_are_kept_apart(spark):
     assert sorted(map(tuple, cut)) == sorted([(1, copied), (2, "end"), (2, "first\n" + other)])
 
 
+def test_other_columns_keep_their_values_whatever_their_names(spark):
+    copied, other = list(_copies(8, groups=2))[::6]
+    names = ["_key", "key", "document", "version", "places", "spans", "component_id", "edited", "a.b"]
+    rows = [(1, copied, 0), (2, "start\n" + copied, 0), (3, other, 0), (4, "", 0), (None, None, 0)]
+    documents = spark.createDataFrame([(*row, *[10 * k + at for at in range(len(names))]) for k, row in enumerate(rows)], ["doc_id", "text", "n_chars", *names])
+    passages, runs = repeated_passages(documents), repeated_runs(documents)
+    for left in (remove_passages(documents, passages), remove_runs(documents, runs), corpus_pipeline.drop_near_copies(spark, documents, "")):
+        assert left.columns == documents.columns
+        found = {row.doc_id: row for row in left.collect()}
+        assert all(tuple(row)[3:] == tuple(10 * [1, 2, 3, 4, None].index(i) + at for at in range(len(names))) for i, row in found.items())
+        assert found[1].text == copied and (2 not in found or found[2].text.strip() == "start" and found[2].n_chars == len(found[2].text))
+        assert {1, 3, 4, None} <= set(found)
+    assert all(frame.limit(0).count() == 0 for frame in (repeated_passages(documents.limit(0)), repeated_runs(documents.limit(0))))
+
+
 def test_runs_repeat_inside_running_text(spark):
     words = lambda name, n: [f"{name}{k}é" for k in range(n)]
     shared, period = words("s", 54), words("p", 15) * 6

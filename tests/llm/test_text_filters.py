@@ -74,6 +74,19 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert [row.main_text for row in extract_main_text(pages, {}).collect()][1:] == ["", "", ""]
 
 
+def test_tables_short_blocks_and_class_names_lose_no_text():
+    cells = "<table>" + "".join(f"<tr><td>cell{k}</td></tr>" for k in range(20)) + "</table>"
+    weights = {"": 0.5, "td": -8.0, "tr": -8.0, "div": -8.0, "a": -3.0}
+    text = main_text(f"<nav><a>Home</a></nav><article><p>{_text(1)}</p>{cells}</article><p>Imprint</p>", weights)
+    assert text.split("\n") == [_text(1), *(f"cell{k}" for k in range(20))]
+    blocks = ["A heading", *(f"Short {k}." for k in range(8)), _text(2, 200)]
+    page = "<ul><li><a>Home</a><li><a>News</a></ul>" + "".join(f"<div>{block}</div>" for block in blocks)
+    assert main_text(page, weights).split("\n") == blocks
+    kept = "<div class='social-history'>One</div><section id=formation>two</section><p class='post-header'>three</p>"
+    cut = "<div class='x siteFooter'>a</div><div class='ad-slot-2'>b</div><p id=cookie_notice>c</p><ol class=commentList><li>d</ol>"
+    assert main_text(f"<article>{kept}{cut}</article>", weights) == "One\ntwo\nthree"
+
+
 def test_banded_alignment_counts_edits():
     text = np.frombuffer(_text(3).encode(), np.uint8)
     edited = _text(3).replace("river", "rivers").replace("stone", "stne", 1)
@@ -124,6 +137,9 @@ def test_list_entries_hold_for_a_time(spark, day, verdict):
     entries += [(None, dt.datetime(2024, 1, 1), "block"), ("other.org", None, "block")]
     entries = spark.createDataFrame(entries, "pattern string, listed_at timestamp, action string")
     at = dt.datetime(2024, 2, day)
-    captures = spark.createDataFrame([("https://www.sub.Example.org/a?b", at), (None, at), ("https://example.com/", None)], "url string, fetched_at timestamp")
-    found = {row.url: row.verdict for row in filter_captures(captures, entries).collect()}
+    rows = [("https://www.sub.Example.org/a?b", at, 1, 1), (None, at, 2, 2), ("https://example.com/", None, 3, 3)]
+    captures = spark.createDataFrame(rows, "url string, fetched_at timestamp, _url int, pattern int")
+    judged = filter_captures(captures, entries).collect()
+    assert sorted((row._url, row.pattern) for row in judged) == [(1, 1), (2, 2), (3, 3)]
+    found = {row.url: row.verdict for row in judged}
     assert found == {"https://www.sub.Example.org/a?b": verdict, None: "unlisted", "https://example.com/": "unlisted"}
