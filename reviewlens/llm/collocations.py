@@ -35,6 +35,7 @@ BATCH_TOKENS = 300_000
 SECTION_BYTES = 1 << 20
 FILTER_BITS = 26
 BYTES_PER_RANGE = 8 << 20
+RANKED_PARTS = 64
 
 
 class Subtree:
@@ -308,13 +309,18 @@ def find_collocations(documents: DataFrame, least: int = 30, most: int = 2000, c
     inner = counts.where(size > 2).select("lang", "n", "words", F.explode(F.sequence(F.lit(2), size - 1)).alias("length"))
     inner = inner.withColumn("start", F.explode(F.sequence(F.lit(1), size - F.col("length") + 1)))
     held = inner.groupBy("lang", F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("phrase")).agg(F.max("n").alias("held"))
-    ranked = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # A language's best phrases are among the best of each of its parts, so no task ranks a whole language.
+    best_first = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*best_first)
+    in_lang = Window.partitionBy("lang").orderBy(*best_first)
     many = "cast(coalesce(held, 0) as decimal(19, 0)) * 100 >= cast(a as decimal(19, 0)) * "
     return (
         scored.join(held, ["lang", "phrase"], "left")
         .where(~F.expr(f"{many}{covered}"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-        .withColumn("rank", F.row_number().over(ranked).cast("bigint"))
+        .withColumn("rank", F.row_number().over(in_part))
+        .where(F.col("rank") <= most)
+        .withColumn("rank", F.row_number().over(in_lang).cast("bigint"))
         .where(F.col("rank") <= most)
         .join(totals, "lang")
         .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
