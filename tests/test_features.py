@@ -113,3 +113,32 @@ def test_word_vectors_are_equal_in_reruns_and_tell_topics_apart(spark, monkeypat
     within = np.mean([unit[a] @ unit[b] for t in topics for a in t for b in t if a < b])
     across = np.mean([unit[a] @ unit[b] for a in topics[0] for b in topics[1]])
     assert within > across + 0.3
+
+
+def test_embedding_features_average_each_review_once(spark, monkeypatch):
+    averaged = spark.sparkContext.accumulator(0)
+    mean_of = FT.mean_vectors
+
+    def counted(*args, **kwargs):
+        def count(batches):
+            for batch in batches:
+                averaged.add(batch.num_rows)
+                yield batch
+
+        means = mean_of(*args, **kwargs)
+        return means.mapInArrow(count, means.schema)
+
+    monkeypatch.setattr(FT, "mean_vectors", counted)
+    rows = FT.scaled_embedding_features(_feed(spark)).collect()
+    assert averaged.value == len(rows) == len(REVIEWS)
+    values = np.array([r.features for r in rows])
+    assert np.all((values.min(axis=0) == 0.0) & (values.max(axis=0) == 1.0))
+    assert {r.sentiment: r.label for r in rows} == {"negative": 0.0, "positive": 1.0}
+
+
+def test_scaled_arrays_equal_scaled_columns(spark):
+    df = spark.createDataFrame([([1.0, 0.1, 7.0],), ([3.0, 0.7, 7.0],), ([2.0, 0.3, 7.0],)], "a array<double>")
+    bounds = FT.minmax_bounds(df.select(array_to_vector("a").alias("v")), "v")
+    column = FT.minmax_scaled(df.withColumn("v", array_to_vector("a")), "v", bounds, "s")
+    for r in column.withColumn("t", FT.scaled_arrays("a", [1.0, 0.1, 7.0], [3.0, 0.7, 7.0])).collect():
+        assert r.s == r.t
