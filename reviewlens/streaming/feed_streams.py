@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions import text as T
 from reviewlens.functions.hashing import NUM_FEATURES, explode_vector, hashing_tf
 from reviewlens.operators.profiling import kept_flag
+from reviewlens.session import list_folders_together
 from reviewlens.sources.feed import FEED_COLUMNS
 from reviewlens.sources.storage import committed_versions, version_path
 from reviewlens.sources.uploads import CSV_OPTIONS, UPLOAD_SCHEMA, with_record_numbers, without_line_ends
@@ -174,6 +175,7 @@ def score_reviews(stream: DataFrame, model: PipelineModel, table: str, checkpoin
 def upload_stream(spark: SparkSession, folder: str, schema: str = UPLOAD_SCHEMA,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """CSV upload files landing under ``folder`` (each file read whole)."""
+    list_folders_together(spark)
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -78,3 +78,14 @@ def test_upload_quality_flags_retries(spark, scratch_dir):
     assert got[2] == (4, 2, 1, 0, True)
     assert got[3][-1] is False
     assert got[4] == (0, 0, 0, 0, False)
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    _land(scratch_dir, dict.fromkeys(range(60), GOLDEN))
+    context = spark.sparkContext
+    context.setJobGroup("listing", "read 60 folders")
+    assert read_upload_files(spark, scratch_dir, record_numbers=False).count() == 240
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(k) for job in tracker.getJobIdsForGroup("listing") for k in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 3 * context.defaultParallelism
