@@ -52,12 +52,13 @@ def feed_training_table(spark: SparkSession, root: str, multiclass: bool = False
         feed = read_feed(spark, root)
         rows = (kept_word_lists(feed, extra=("film_id",)) if multiclass
                 else binary_reviews(feed, extra=("film_id",)))
-        indexer = label_indexer().fit(rows)
-        vectors = hashing_tf("filtered", "features", num_features).transform(indexer.transform(rows))
-        table = with_split(vectors.select("review_id", "film_id", "sentiment", "label", "features"),
-                           F.col("review_id"))
+        vectors = hashing_tf("filtered", "features", num_features).transform(rows)
         shared_dir(spark)
-        return gathered(table.checkpoint(eager=True)), indexer
+        # Labels are indexed after the checkpoint, so that all texts are cleaned once only.
+        hashed = with_split(vectors.select("review_id", "film_id", "sentiment", "features"), F.col("review_id")).checkpoint()
+        indexer = label_indexer().fit(hashed)
+        table = indexer.transform(hashed).select("review_id", "film_id", "sentiment", "label", "features", "split", "fold")
+        return gathered(table), indexer
 
     return _kept(_TABLES, key, _feed_state(spark, root), make)
 
