@@ -7,6 +7,8 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -158,6 +160,17 @@ def test_all_word_pairs_count_however_texts_are_dealt(spark, monkeypatch):
         assert math.isclose(found[i], expected)
 
 
+def test_counts_of_word_pairs_travel_in_few_compressible_bytes():
+    texts = [" ".join(f"w{n}" for n in np.random.default_rng(k).integers(0, 10**6, 500)) for k in range(400)]
+    halves = [pa.table({"text": texts[k::2], "held_out": [False] * 200, "chunk": [k] * 200}) for k in (0, 1)]
+    sent = pa.concat_tables([language_model._pair_counter(2)(half) for half in [*halves, halves[0].set_column(2, "chunk", pa.array([2] * 200))]])
+    size = sum(len(pa.compress(x.as_py(), codec="lz4", asbytes=True)) for name in ("keys", "counts") for x in sent[name])
+    assert sent.num_rows == 6 and size < 8 * 3 * 200 * 500
+    totals = pa.concat_tables([language_model._summed(sent.filter(pc.equal(sent["range"], k))) for k in (0, 1)])
+    found = [language_model._received(totals.filter(pc.equal(totals["chunk"], k)), 2) for k in range(3)]
+    assert [set(total) for total, _ in found] == [{2}, {1}, {2}] and [set(first) for _, first in found] == [{1}, {1}, {0}]
+
+
 def test_vector_links_equal_brute_force(spark):
     random_ = np.random.default_rng(4)
     centres = random_.standard_normal((40, 16))
