@@ -117,7 +117,8 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     that repeat a doc_id and its text count as one document.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
-    passages = cut_lineage(describe_passages(documents, min_words))
+    # Sketches and bands are many times the size of the rest, so only the classes keep them; places are read from the texts again.
+    passages = describe_passages(documents, min_words)
     classes = cut_lineage(
         passages.groupBy("id").agg(
             F.min(F.struct("doc_id", "place", "version")).alias("first"),
@@ -143,7 +144,8 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         return similar_texts(promising, texts, WIDTH, SIMILARITY)
 
     components = linked_through_buckets(buckets, classes, SIMILARITY, verify)
-    grouped = passages.drop("n", "sketch", "bands").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    places = cut_lineage(passages.drop("n", "sketch", "bands"))
+    grouped = places.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     kept = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place", "version")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     return (
         grouped.join(kept, "component")

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reviewlens.llm import language_model, vector_links
-from reviewlens.llm.components import connected_components
+from reviewlens.llm import language_model, passages, vector_links
+from reviewlens.llm.components import connected_components, cut_lineage
 from reviewlens.llm.language_model import score_texts
 from reviewlens.llm.mixing import mix_to_targets
 from reviewlens.llm.passages import remove_passages, repeated_passages
@@ -126,6 +126,14 @@ def test_runs_repeat_inside_running_text(spark):
     assert left == {1: texts[1], 3: texts[3], 5: None, 6: "", None: texts[1]}
 
 
+def test_only_classes_of_passages_are_stored_with_their_bands(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(passages, "cut_lineage", lambda frame: stored.append(frame.columns) or cut_lineage(frame))
+    documents = spark.createDataFrame(list(enumerate(_copies(8))), "doc_id bigint, text string")
+    assert repeated_passages(documents).count() > 0
+    assert [columns[0] for columns in stored if "bands" in columns] == ["id"]
+
+
 def test_language_model_scores(spark):
     rows = [(i, t) for i, t in enumerate(_copies(3))] + [(900, None), (901, "unseen words")]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
