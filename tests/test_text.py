@@ -28,6 +28,14 @@ def test_clean_and_filtered_words_golden(spark):
         assert got[i] == (clean, words), i
 
 
+def test_keep_letters_deletes_every_other_character(spark):
+    others = [chr(n) for n in [*range(128), 0x80, 0xE9, 0x212A, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF] if not chr(n).isascii() or not (chr(n).isalpha() or n == 32)]
+    letters = "AZaz MmKk"
+    rows = [(i, f"{other}{letters}{other}{other}b") for i, other in enumerate(others)]
+    got = {r.r for r in spark.createDataFrame(rows, "id int, review string").select(T.keep_letters("review").alias("r")).collect()}
+    assert got == {letters + "b"}
+
+
 def test_stop_word_list_is_sparks_default():
     assert list(T.ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
     assert len(T.ENGLISH_STOP_WORDS) == 181
