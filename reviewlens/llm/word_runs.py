@@ -124,7 +124,8 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     place = F.struct("doc_id", "version", "start", "start_char")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("run", "first")
     same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
-    later = runs.join(travelling(firsts), "run").where(~same_text | (F.col("start") >= F.col("first.start") + min_words))
+    # A first place takes about 100 bytes of the driver's memory, and runs are short rows, so long tables are shuffled.
+    later = runs.join(travelling(firsts, 100_000), "run").where(~same_text | (F.col("start") >= F.col("first.start") + min_words))
     keys = ["doc_id", "version", "kept_doc_id", "kept_version"]
     later = later.select("*", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.version").alias("kept_version"))
     ordered = Window.partitionBy(*keys).orderBy("start")
